@@ -61,7 +61,7 @@ def safe_make_date(year, month, day) -> Column:
     """``make_date`` that gives NULL instead of failing on impossible dates."""
     y, m, d = _col(year).cast("int"), _col(month).cast("int"), _col(day).cast("int")
     text = F.format_string("%04d-%02d-%02d", y, m, d)
-    return F.when(y.isNotNull() & m.isNotNull() & d.isNotNull(), F.try_to_date(text, F.lit("yyyy-MM-dd")))
+    return F.when(y.isNotNull() & m.isNotNull() & d.isNotNull(), F.try_to_date(text, "yyyy-MM-dd"))
 
 
 def contract_month(label) -> Column:
