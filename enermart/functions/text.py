@@ -83,3 +83,9 @@ def document_name(text) -> Column:
     s = F.regexp_replace(F.trim(_col(text)), r"[\r\n]", "")
     s = F.translate(s, "/:", " -")
     return F.concat(s, F.lit(".pdf"))
+
+
+def decimal_cell(c, dtype: str = PRICE) -> Column:
+    """Decimal from a cell with thousands commas removed; NULL when it is not a number."""
+    s = F.regexp_replace(F.trim(_col(c)), ",", "")
+    return F.when(s.rlike(r"\d"), s.try_cast(dtype))
