@@ -37,7 +37,7 @@ def checkpoint_dir(spark: SparkSession) -> str:
     Jobs that cut lineage or keep streaming state write below it, so that a
     lost executor never takes state with it.
     """
-    value = spark.conf.get("spark.checkpoint.dir", None)
+    value = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not value:
         raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
     return value.rstrip("/")
