@@ -116,24 +116,32 @@ def reachable_pages(pages: DataFrame, max_rounds: int = 1000) -> DataFrame:
     homes = pages.filter(F.col("url") == F.concat(site_root("url"), F.lit("/")))
     reached = homes.select(F.col("page_id").alias("home_page_id"), "page_id", F.lit(0).alias("hops"))
     frontier = reached
-    ckpt = checkpoint_dir(spark)
-    spark.sparkContext.setCheckpointDir(ckpt)
+    cut = _lineage_cutter(spark)
     for hop in range(1, max_rounds + 1):
         step = (frontier.join(edges, frontier.page_id == edges.src)
                 .select("home_page_id", F.col("dst").alias("page_id")).distinct()
                 .join(reached.select("home_page_id", "page_id"), ["home_page_id", "page_id"], "left_anti")
-                .withColumn("hops", F.lit(hop)))
-        step = step.checkpoint() if hop % 4 == 0 else step.persist()
+                .withColumn("hops", F.lit(hop))
+                .persist())
         if step.isEmpty():
             break
         reached = reached.unionByName(step)
         if hop % 4 == 0:
-            reached = reached.checkpoint()
+            reached = cut(reached)
         frontier = step
     edges.unpersist()
     return reached.select("home_page_id", "page_id", F.col("hops").cast("int").alias("hops"))
 
 
+def _lineage_cutter(spark: SparkSession):
+    """``checkpoint`` into the shared checkpoint folder; without one, keep the rounds persisted."""
+    try:
+        spark.sparkContext.setCheckpointDir(checkpoint_dir(spark))
+    except RuntimeError:
+        return lambda df: df.persist()
+    return lambda df: df.checkpoint()
+
+
 def site_reachability(spark: SparkSession, folder: str) -> DataFrame:
     """Pages reachable from each site's home page, with the fewest hops."""
     return reachable_pages(site_pages(spark, folder))

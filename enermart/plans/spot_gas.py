@@ -40,7 +40,7 @@ def gas_reports(docs: DataFrame) -> DataFrame:
 
 def table_rows(reports: DataFrame) -> DataFrame:
     """Table rows of every report: row position, row class and the row's cells (class, text) in order."""
-    nodes = html_nodes(reports.select(*DOC, "content"), DOC, "content").repartition("doc_id")
+    nodes = html_nodes(reports.select(*DOC, "content"), DOC, "content", partition_by="doc_id")
     key = F.when(F.col("tag") == "tr", F.col("pos")).otherwise(F.col("row_pos"))
     cell = F.when(F.col("tag").isin("td", "th"),
                   F.struct("pos", F.col("attrs")["class"].alias("cls"), F.col("text").alias("text")))

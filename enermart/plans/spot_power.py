@@ -34,7 +34,7 @@ MEASURES = [("index", "Index"), ("change", "Change"), ("range", "Range"), ("deal
 
 def power_nodes(docs: DataFrame) -> DataFrame:
     caps = docs.filter(F.col("feed") == "power_spot_html").select(*DOC, "content")
-    return html_nodes(caps, DOC, "content").repartition("doc_id")
+    return html_nodes(caps, DOC, "content", partition_by="doc_id")
 
 
 def report_labels(nodes: DataFrame) -> DataFrame:

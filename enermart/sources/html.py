@@ -25,6 +25,7 @@ from collections.abc import Iterator, Sequence
 from html.parser import HTMLParser
 
 import pyarrow as pa
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
@@ -149,11 +150,17 @@ def _decode_batches(batches: Iterator[pa.RecordBatch], keys: Sequence[str], html
         yield pa.RecordBatch.from_pydict(out, schema=schema)
 
 
-def html_nodes(df: DataFrame, keys: Sequence[str], html_col: str) -> DataFrame:
+def html_nodes(df: DataFrame, keys: Sequence[str], html_col: str, *, partition_by: str | None = None,
+               persist: bool = True) -> DataFrame:
     """One row per element of the HTML in ``html_col`` (string or UTF-8 bytes), keyed by ``keys``.
 
     Runs on the executors in Arrow batches; no document passes through the
-    Spark driver and each document is parsed exactly once.
+    Spark driver.  Jobs read the elements in several branches (headers, rows,
+    labels); Catalyst cannot share a Python stage between branches, so the
+    decoded elements are persisted (memory, spilling to disk) and each document
+    is parsed once.  A lost cached block is rebuilt from its input split.
+    ``partition_by`` hash-partitions the elements by document first, so later
+    per-document aggregates and windows need no further shuffle.
     """
     keys = list(keys)
     key_fields = [df.schema[k] for k in keys]
@@ -169,7 +176,12 @@ def html_nodes(df: DataFrame, keys: Sequence[str], html_col: str) -> DataFrame:
     def decode(batches):
         return _decode_batches(batches, keys, html_col, arrow_schema)
 
-    return src.mapInArrow(decode, out_schema)
+    out = src.mapInArrow(decode, out_schema)
+    if partition_by:
+        out = out.repartition(partition_by)
+    if persist:
+        out = out.persist(StorageLevel.MEMORY_AND_DISK)
+    return out
 
 
 def _arrow_type(dtype: T.DataType) -> pa.DataType:
