@@ -58,10 +58,24 @@ def month_index(abbrev) -> Column:
 
 
 def safe_make_date(year, month, day) -> Column:
-    """``make_date`` that gives NULL instead of failing on impossible dates."""
-    y, m, d = _col(year).cast("int"), _col(month).cast("int"), _col(day).cast("int")
-    text = F.format_string("%04d-%02d-%02d", y, m, d)
-    return F.when(y.isNotNull() & m.isNotNull() & d.isNotNull(), F.try_to_date(text, "yyyy-MM-dd"))
+    """``make_date`` that gives NULL instead of failing on impossible or missing parts.
+
+    Each part is referenced once, so nesting this in larger expressions keeps
+    generated code small.
+    """
+    text = F.concat(_col(year).cast("int").cast("string"), F.lit("-"), _col(month).cast("int").cast("string"),
+                    F.lit("-"), _col(day).cast("int").cast("string"))
+    return F.try_to_date(text, "y-M-d")
+
+
+def nearest_year_date(month, day, anchor) -> Column:
+    """The date with this month and day, in the year before, of or after ``anchor``'s, nearest to ``anchor``."""
+    a = _col(anchor)
+    y = F.year(a)
+    options = F.array(*[safe_make_date(y + k, month, day) for k in (-1, 0, 1)])
+    ranked = F.array_sort(F.transform(F.filter(options, lambda d: d.isNotNull()),
+                                      lambda d: F.struct(F.abs(F.datediff(d, a)).alias("dist"), d.alias("d"))))
+    return F.get(ranked, 0)["d"]
 
 
 def contract_month(label) -> Column:

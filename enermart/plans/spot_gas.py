@@ -20,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from enermart.functions.dates import bd_offset, month_index, safe_make_date, weekday
+from enermart.functions.dates import bd_offset, month_index, nearest_year_date, safe_make_date, weekday
 from enermart.functions.text import PRICE, clean_number
 from enermart.operators.latest import latest_per_key
 from enermart.sources.html import html_nodes
@@ -67,18 +67,6 @@ def _month_day(raw) -> tuple[F.Column, F.Column]:
     return month, day
 
 
-def nearest_year_date(month, day, anchor) -> F.Column:
-    """The date with this month and day in the year before, of or after ``anchor``'s that is nearest to it."""
-    y = F.year(anchor)
-    options = [safe_make_date(y + k, month, day) for k in (-1, 0, 1)]
-    best = None
-    for d in options:
-        dist = F.abs(F.datediff(d, anchor))
-        best = d if best is None else F.when(
-            d.isNotNull() & (best.isNull() | (dist < F.abs(F.datediff(best, anchor)))), d).otherwise(best)
-    return best
-
-
 def report_headers(rows: DataFrame) -> DataFrame:
     """Header of every report from its rows: units, national price, raw and parsed trade and flow dates."""
     title = F.when(F.col("cells")[0]["cls"] == "TITLE_1", F.col("cells")[0]["text"])

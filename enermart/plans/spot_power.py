@@ -19,9 +19,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from enermart.functions.dates import month_index
+from enermart.functions.dates import month_index, nearest_year_date
 from enermart.functions.text import clean_label, clean_number, normalize_missing, title_pieces
-from enermart.plans.spot_gas import nearest_year_date
 from enermart.sources.html import html_nodes
 from enermart.sources.tables import market_docs
 
