@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from enermart.plans.futures import FUTURES_FILES_SQL, GAS_FUTURES_LOAD_SQL, gas_futures
 from enermart.sources.futures_json import futures_files
-from enermart.sources.settle_csv import settle_files, settle_rows, with_freshness
+from enermart.sources.settle_csv import file_status, settle_files, settle_rows
 from enermart.sources.tables import market_docs
 
 PRICE = "decimal(18,6)"
@@ -25,7 +25,7 @@ NODAL_PRODUCTS = [("XQ", "citygate_fixed"), ("XN", "socal_fixed")]
 
 
 def settle_csv_status(docs: DataFrame) -> DataFrame:
-    return with_freshness(settle_files(docs))
+    return file_status(settle_files(docs))
 
 
 def settle_csv_repeats(spark: SparkSession, folder: str) -> DataFrame:
@@ -43,8 +43,8 @@ def _pivot(rows: DataFrame, products) -> DataFrame:
 def basis_swaps(docs: DataFrame) -> DataFrame:
     """Eight products per fresh file and futures-curve delivery month; XQ and XN become spreads."""
     symbols = [s for s, _ in BASIS_PRODUCTS]
-    rows = (settle_rows(settle_csv_status(docs).filter(F.col("status") == "fresh"))
-            .filter(F.col("symbol").isin(*symbols)))
+    rows = (settle_rows(settle_files(docs))
+            .filter((F.col("status") == "fresh") & F.col("symbol").isin(*symbols)))
     wide = _pivot(rows, BASIS_PRODUCTS)
     curve = gas_futures(docs).select("source", F.col("sale_date").alias("file_date"),
                                      F.col("delivery_date").alias("futures_date"), "settlement")
@@ -64,8 +64,8 @@ def basis_swaps_load(spark: SparkSession, folder: str) -> DataFrame:
 
 def nodal_gas_prices(docs: DataFrame) -> DataFrame:
     """Fixed-price PG&E Citygate and SoCal settlements side by side on the union of their months."""
-    rows = (settle_rows(settle_csv_status(docs).filter(F.col("status") == "fresh"))
-            .filter(F.col("symbol").isin(*[s for s, _ in NODAL_PRODUCTS])))
+    rows = (settle_rows(settle_files(docs))
+            .filter((F.col("status") == "fresh") & F.col("symbol").isin(*[s for s, _ in NODAL_PRODUCTS])))
     return (_pivot(rows, NODAL_PRODUCTS)
             .select("source", F.col("file_date").alias("sales_date"), "futures_date",
                     *[n for _, n in NODAL_PRODUCTS]))

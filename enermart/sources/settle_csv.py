@@ -7,7 +7,7 @@ they contain commas.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from enermart.functions.dates import safe_make_date
@@ -29,44 +29,68 @@ def cell(cells: Column, header: Column, name: str) -> Column:
 
 
 def settle_files(docs: DataFrame, feed: str = "settle_csv") -> DataFrame:
-    """One capture per source and file date (the earliest), split into header names and data lines."""
+    """One capture per source and file date of the feed: the earliest."""
     caps = docs.filter(F.col("feed") == feed).select("source", "file_date", "doc_id", "captured_at", "content")
-    one = latest_per_key(caps, ["source", "file_date"], ["captured_at", "doc_id"], earliest=True)
-    lines = F.split(F.col("content").cast("string"), r"\r?\n")
-    header = F.transform(csv_cells(F.element_at(lines, 1)), lambda c: F.upper(F.trim(c)))
-    body = F.filter(F.slice(lines, 2, 1 << 30), lambda line: F.trim(line) != "")
-    return one.select("source", "file_date", "doc_id", header.alias("header"), body.alias("lines"))
-
-
-def trade_date(line: Column, header: Column) -> Column:
-    return F.try_to_date(F.trim(cell(csv_cells(line), header, "TRADEDATE")), "M/d/yyyy")
-
-
-def with_freshness(files: DataFrame) -> DataFrame:
-    """Adds row count, trade-date range and status (every, none or some rows dated the file date)."""
-    dates = F.transform("lines", lambda line: trade_date(line, F.col("header")))
-    out = files.withColumn("trade_dates", dates)
-    same = F.size(F.filter("trade_dates", lambda d: F.coalesce(d == F.col("file_date"), F.lit(False))))
-    n = F.size("lines")
-    status = (F.when(same == n, F.lit("fresh")).when(same == 0, F.lit("repeat")).otherwise(F.lit("mixed")))
-    return out.select("*", n.cast("bigint").alias("rows"),
-                      F.array_min("trade_dates").alias("min_trade_date"),
-                      F.array_max("trade_dates").alias("max_trade_date"),
-                      status.alias("status"))
+    return latest_per_key(caps, ["source", "file_date"], ["captured_at", "doc_id"], earliest=True)
+
+
+def settle_lines(files: DataFrame) -> DataFrame:
+    """One row per data line of every file: its cells, the file's header names and the line's trade date.
+
+    Each file is split into lines exactly once; the header line reaches every
+    data line through a window over (source, file_date) rather than by
+    re-reading the file per line.  The rows are already partitioned by those
+    keys after the capture pick, so the windows add no shuffle.  ``same_day``
+    and ``lines`` are per-file counts of the data lines.
+    """
+    per_file = Window.partitionBy("source", "file_date")
+    exploded = files.select("source", "file_date",
+                            F.posexplode(F.split(F.col("content").cast("string"), r"\r?\n")).alias("pos", "line"))
+    headed = exploded.withColumn(
+        "header_line", F.first(F.when(F.col("pos") == 0, F.col("line")), ignorenulls=True).over(per_file))
+    body = (headed.filter((F.col("pos") > 0) & (F.trim("line") != ""))
+            .withColumn("cells", csv_cells(F.col("line")))
+            .withColumn("header", F.transform(csv_cells(F.col("header_line")), lambda c: F.upper(F.trim(c))))
+            .drop("header_line"))
+    trade = F.try_to_date(F.trim(cell(F.col("cells"), F.col("header"), "TRADEDATE")), "M/d/yyyy")
+    return (body.withColumn("trade_date", trade)
+            .withColumn("same_day", F.count_if(F.coalesce(F.col("trade_date") == F.col("file_date"), F.lit(False)))
+                        .over(per_file))
+            .withColumn("lines", F.count(F.lit(1)).over(per_file)))
+
+
+def _status(same, n) -> Column:
+    """``fresh`` when every row has the file's own trade date, ``repeat`` when none has, else ``mixed``."""
+    return F.when(same == n, F.lit("fresh")).when(same == 0, F.lit("repeat")).otherwise(F.lit("mixed"))
+
+
+def file_status(files: DataFrame) -> DataFrame:
+    """Per file: data rows, trade-date range and status."""
+    agg = (settle_lines(files).groupBy("source", "file_date")
+           .agg(F.count(F.lit(1)).alias("rows"), F.min("trade_date").alias("min_trade_date"),
+                F.max("trade_date").alias("max_trade_date"),
+                F.count_if(F.coalesce(F.col("trade_date") == F.col("file_date"), F.lit(False))).alias("same")))
+    # Files with a header but no data lines have no rows above; they are fresh and empty.
+    empty = (files.select("source", "file_date")
+             .join(agg.select("source", "file_date"), ["source", "file_date"], "left_anti")
+             .select("source", "file_date", F.lit(0).cast("bigint").alias("rows"),
+                     F.lit(None).cast("date").alias("min_trade_date"), F.lit(None).cast("date").alias("max_trade_date"),
+                     F.lit(0).cast("bigint").alias("same")))
+    out = agg.unionByName(empty)
+    return out.select("source", "file_date", "rows", "min_trade_date", "max_trade_date",
+                      _status(F.col("same"), F.col("rows")).alias("status"))
 
 
 def settle_rows(files: DataFrame) -> DataFrame:
-    """One typed row per data line: symbol, delivery month, description and settle."""
-    exploded = (files.select("source", "file_date", "status", "header",
-                             F.posexplode("lines").alias("pos", "line"))
-                .withColumn("cells", csv_cells(F.col("line"))))
+    """One typed row per data line: symbol, delivery month, description, settle and the file's status."""
+    body = settle_lines(files)
     cells = F.col("cells")
     h = F.col("header")
     year = F.trim(cell(cells, h, "CONTRACT YEAR")).try_cast("int")
     month = F.trim(cell(cells, h, "CONTRACT MONTH")).try_cast("int")
     settle = F.trim(cell(cells, h, "SETTLE"))
-    return exploded.select(
-        "source", "file_date", "status", "pos",
+    return body.select(
+        "source", "file_date", _status(F.col("same_day"), F.col("lines")).alias("status"), "pos",
         F.trim(cell(cells, h, "PRODUCT SYMBOL")).alias("symbol"),
         F.when((month >= 1) & (month <= 12), safe_make_date(year, month, F.lit(1))).alias("futures_date"),
         cell(cells, h, "PRODUCT DESCRIPTION").alias("description"),
