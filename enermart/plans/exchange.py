@@ -54,16 +54,22 @@ def ice_documents(caps: DataFrame) -> DataFrame:
 
 
 def anchored_rows(documents: DataFrame) -> DataFrame:
-    """Rows anchored on the symbol: all fragments sharing a page and ``top`` with an anchor, in order."""
+    """Rows anchored on the symbol: all fragments sharing a page and ``top`` with an anchor, in order.
+
+    Fragments are partitioned by document once, so the per-row grouping and
+    the per-document verdict (``doc_bad``) need no further shuffle.
+    """
     keep = ["doc_id", "source", "file_date", "symbol", "sale_date", "commodity"]
-    frags = fragments(documents, keep)
+    frags = fragments(documents, keep).repartition("doc_id")
     groups = (frags.groupBy(*keep, "page", "top")
               .agg(F.array_sort(F.collect_list(F.struct("pos", "text"))).alias("cells"),
                    F.count_if(F.col("text") == F.col("symbol")).alias("anchors")))
-    return (groups.filter(F.col("anchors") > 0)
+    rows = (groups.filter(F.col("anchors") > 0)
             .select(*keep, "page", "top", "anchors",
                     F.transform("cells", lambda c: c["text"]).alias("cells"),
                     F.size("cells").alias("width")))
+    bad = (~F.col("width").isin(*GOOD_WIDTHS)).cast("int")
+    return rows.withColumn("doc_bad", F.max(bad).over(Window.partitionBy("doc_id")) > 0)
 
 
 def bad_documents(rows: DataFrame) -> DataFrame:
@@ -84,8 +90,7 @@ def exchange_quarantine(spark: SparkSession, folder: str) -> DataFrame:
 def exchange_settlements(docs: DataFrame) -> DataFrame:
     """Exchange settlements table from the one kept capture of each path, malformed documents withheld."""
     caps = latest_per_key(_captures(docs, "ice_xml"), ["path"], ["captured_at", "doc_id"], earliest=True)
-    rows = anchored_rows(ice_documents(caps))
-    good = rows.join(bad_documents(rows).select("doc_id"), "doc_id", "left_anti")
+    good = anchored_rows(ice_documents(caps)).filter(~F.col("doc_bad"))
     kept = F.concat(F.slice("cells", 1, 2), F.slice("cells", -9, 9))
     out = good.withColumn("kept", kept)
     measures = []

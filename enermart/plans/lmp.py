@@ -43,12 +43,15 @@ def current_prices(rows: DataFrame, *, with_revisions: bool = False,
     """
     keep = PRICE_KEY + ["opr_date", "opr_hour", "opr_interval", "interval_end_gmt",
                         "mw", "doc_id", "captured_at"]
-    out = latest_per_key(rows.select(*keep), PRICE_KEY, ["captured_at", "doc_id"], cluster_by=cluster_by)
-    if with_revisions:
-        revs = (rows.groupBy(*PRICE_KEY)
-                .agg((F.count_distinct("doc_id") - 1).alias("revisions")))
-        out = out.join(revs, PRICE_KEY)
-    return out
+    if not with_revisions:
+        return latest_per_key(rows.select(*keep), PRICE_KEY, ["captured_at", "doc_id"], cluster_by=cluster_by)
+    # One pass: Spark plans a single distinct count with the latest-version
+    # pick as a two-level aggregate over one scan.
+    others = [c for c in keep if c not in PRICE_KEY]
+    win = F.max_by(F.struct(*others), F.struct("captured_at", "doc_id"))
+    out = (rows.select(*keep).groupBy(*PRICE_KEY)
+           .agg(win.alias("_win"), (F.count_distinct("doc_id") - 1).alias("revisions")))
+    return out.select(*PRICE_KEY, *[F.col(f"_win.{c}").alias(c) for c in others], "revisions")
 
 
 def operating_window_day(ts) -> F.Column:
