@@ -21,7 +21,7 @@ from enermart.functions.text import decimal_cell, integer_cell
 from enermart.operators.latest import latest_per_key
 from enermart.plans.captures import file_name, symbol_of
 from enermart.sources.positioned_text import all_texts, fragments, pdf_pages
-from enermart.sources.tables import market_docs
+from enermart.sources.tables import market_docs, spread_documents
 
 # Widths of a well-formed anchored row: symbol, contract month, 0 or 4 extra
 # cells, then the nine measures.
@@ -35,9 +35,11 @@ DATA_FONT = "2"
 DATE_FONT = "0"
 
 
-def _captures(docs: DataFrame, feed: str) -> DataFrame:
-    return docs.filter(F.col("feed") == feed).select("doc_id", "source", "feed", "file_date", "path",
+def _captures(docs: DataFrame, feed: str, *keys: str) -> DataFrame:
+    """Captures of one feed, spread by ``keys`` (default: the capture) for decoding."""
+    caps = docs.filter(F.col("feed") == feed).select("doc_id", "source", "feed", "file_date", "path",
                                                        "captured_at", "content")
+    return spread_documents(caps, *(keys or ("doc_id",)))
 
 
 def ice_documents(caps: DataFrame) -> DataFrame:
@@ -89,7 +91,7 @@ def exchange_quarantine(spark: SparkSession, folder: str) -> DataFrame:
 
 def exchange_settlements(docs: DataFrame) -> DataFrame:
     """Exchange settlements table from the one kept capture of each path, malformed documents withheld."""
-    caps = latest_per_key(_captures(docs, "ice_xml"), ["path"], ["captured_at", "doc_id"], earliest=True)
+    caps = latest_per_key(_captures(docs, "ice_xml", "path"), ["path"], ["captured_at", "doc_id"], earliest=True)
     good = anchored_rows(ice_documents(caps)).filter(~F.col("doc_bad"))
     kept = F.concat(F.slice("cells", 1, 2), F.slice("cells", -9, 9))
     out = good.withColumn("kept", kept)
@@ -130,7 +132,7 @@ def nodal_rejected_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 def nodal_futures(docs: DataFrame) -> DataFrame:
     """Nodal exchange futures table from one capture per source and file date."""
-    caps = latest_per_key(_captures(docs, "nodal_xml"), ["source", "file_date"], ["captured_at", "doc_id"],
+    caps = latest_per_key(_captures(docs, "nodal_xml", "source", "file_date"), ["source", "file_date"], ["captured_at", "doc_id"],
                           earliest=True)
     groups = nodal_groups(caps)
     n = F.size("cells")

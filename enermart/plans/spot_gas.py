@@ -17,6 +17,7 @@ region fill-down and per-document headers then reuse that partitioning.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -24,7 +25,7 @@ from enermart.functions.dates import bd_offset, month_index, nearest_year_date,
 from enermart.functions.text import PRICE, clean_number
 from enermart.operators.latest import latest_per_key
 from enermart.sources.html import html_nodes
-from enermart.sources.tables import market_docs
+from enermart.sources.tables import market_docs, spread_documents
 
 DOC = ["doc_id", "source", "file_date"]
 DATA_CLASSES = ("ROW_1", "ROW_2")
@@ -35,12 +36,12 @@ NATIONAL_HUB = "National"
 def gas_reports(docs: DataFrame) -> DataFrame:
     """One capture per source and file date of the gas spot feed: the latest captured."""
     caps = docs.filter(F.col("feed") == "gas_spot_html").select(*DOC, "captured_at", "content")
-    return latest_per_key(caps, ["source", "file_date"], ["captured_at", "doc_id"])
+    return latest_per_key(spread_documents(caps, "source", "file_date"), ["source", "file_date"], ["captured_at", "doc_id"])
 
 
 def table_rows(reports: DataFrame) -> DataFrame:
     """Table rows of every report: row position, row class and the row's cells (class, text) in order."""
-    nodes = html_nodes(reports.select(*DOC, "content"), DOC, "content", partition_by="doc_id")
+    nodes = html_nodes(reports.select(*DOC, "content"), DOC, "content", partition_by="doc_id", persist=False)
     key = F.when(F.col("tag") == "tr", F.col("pos")).otherwise(F.col("row_pos"))
     cell = F.when(F.col("tag").isin("td", "th"),
                   F.struct("pos", F.col("attrs")["class"].alias("cls"), F.col("text").alias("text")))
@@ -48,7 +49,10 @@ def table_rows(reports: DataFrame) -> DataFrame:
             .groupBy(*DOC, key.alias("row"))
             .agg(F.max(F.when(F.col("tag") == "tr", F.col("attrs")["class"])).alias("row_class"),
                  F.array_sort(F.collect_list(cell)).alias("cells")))
-    return rows
+    # Headers, hub rows and national rows all read these rows: keeping the
+    # compact rows (not the elements, whose inner text repeats on every
+    # ancestor) means each report is decoded once and little is held.
+    return rows.persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def _after_label(label: str) -> F.Column:

@@ -20,6 +20,25 @@ def market_docs(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, MARKET_DOCS)
 
 
+def spread_documents(docs: DataFrame, *keys: str) -> DataFrame:
+    """Spread raw documents over enough tasks before a CPU-heavy decode.
+
+    A scan gives one task per file split.  On a large table the splits far
+    outnumber the cores and the documents are returned as they are: a shuffle
+    of raw content would only add I/O.  When the input has fewer partitions
+    than the session's parallelism (a few files with a single row group each),
+    the documents are hash-partitioned by ``keys`` into
+    ``spark.sql.shuffle.partitions`` partitions.  The count is explicit, so
+    adaptive execution keeps it instead of merging the (byte-wise small, but
+    CPU-heavy) partitions into one task; a following aggregate on ``keys``
+    reuses the partitioning without another exchange.
+    """
+    spark = docs.sparkSession
+    if docs.rdd.getNumPartitions() >= spark.sparkContext.defaultParallelism:
+        return docs
+    return docs.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
 def lmp_rows(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, LMP_ROWS)
 
