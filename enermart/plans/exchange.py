@@ -21,7 +21,7 @@ from enermart.functions.text import decimal_cell, integer_cell
 from enermart.operators.latest import latest_per_key
 from enermart.plans.captures import file_name, symbol_of
 from enermart.sources.positioned_text import all_texts, fragments, pdf_pages
-from enermart.sources.tables import market_docs, spread_documents
+from enermart.sources.tables import market_docs, spread_by
 
 # Widths of a well-formed anchored row: symbol, contract month, 0 or 4 extra
 # cells, then the nine measures.
@@ -39,7 +39,7 @@ def _captures(docs: DataFrame, feed: str, *keys: str) -> DataFrame:
     """Captures of one feed, spread by ``keys`` (default: the capture) for decoding."""
     caps = docs.filter(F.col("feed") == feed).select("doc_id", "source", "feed", "file_date", "path",
                                                        "captured_at", "content")
-    return spread_documents(caps, *(keys or ("doc_id",)))
+    return spread_by(caps, *(keys or ("doc_id",)))
 
 
 def ice_documents(caps: DataFrame) -> DataFrame:

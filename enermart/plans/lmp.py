@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from enermart.operators.latest import latest_per_key
-from enermart.sources.tables import lmp_rows
+from enermart.sources.tables import lmp_rows, spread_by
 
 NORTH_HUB = "TH_NP15_GEN-APND"
 SOUTH_HUB = "TH_SP15_GEN-APND"
@@ -43,6 +43,8 @@ def current_prices(rows: DataFrame, *, with_revisions: bool = False,
     """
     keep = PRICE_KEY + ["opr_date", "opr_hour", "opr_interval", "interval_end_gmt",
                         "mw", "doc_id", "captured_at"]
+    if not cluster_by:
+        rows = spread_by(rows.select(*keep), *PRICE_KEY)
     if not with_revisions:
         return latest_per_key(rows.select(*keep), PRICE_KEY, ["captured_at", "doc_id"], cluster_by=cluster_by)
     # One pass: Spark plans a single distinct count with the latest-version

@@ -20,7 +20,7 @@ from enermart.functions.dates import short_label
 from enermart.functions.text import document_name
 from enermart.session import checkpoint_dir
 from enermart.sources.html import html_nodes
-from enermart.sources.tables import site_pages, spread_documents
+from enermart.sources.tables import site_pages, spread_by
 
 TARIFF_SEED_TEXT = "Tariffs -- Gas Rate Schedules and Associated Rules"
 # Link text prefix on a tariff book page -> category folder of its documents.
@@ -53,7 +53,7 @@ def without_fragment(url) -> F.Column:
 
 def page_nodes(pages: DataFrame) -> DataFrame:
     """Element rows of every stored page, keyed by page_id and url."""
-    return html_nodes(spread_documents(pages.select("page_id", "url", "html"), "page_id"), ["page_id", "url"], "html")
+    return html_nodes(spread_by(pages.select("page_id", "url", "html"), "page_id"), ["page_id", "url"], "html")
 
 
 def links(nodes: DataFrame) -> DataFrame:

@@ -25,7 +25,7 @@ from enermart.functions.dates import bd_offset, month_index, nearest_year_date,
 from enermart.functions.text import PRICE, clean_number
 from enermart.operators.latest import latest_per_key
 from enermart.sources.html import html_nodes
-from enermart.sources.tables import market_docs, spread_documents
+from enermart.sources.tables import market_docs, spread_by
 
 DOC = ["doc_id", "source", "file_date"]
 DATA_CLASSES = ("ROW_1", "ROW_2")
@@ -36,7 +36,7 @@ NATIONAL_HUB = "National"
 def gas_reports(docs: DataFrame) -> DataFrame:
     """One capture per source and file date of the gas spot feed: the latest captured."""
     caps = docs.filter(F.col("feed") == "gas_spot_html").select(*DOC, "captured_at", "content")
-    return latest_per_key(spread_documents(caps, "source", "file_date"), ["source", "file_date"], ["captured_at", "doc_id"])
+    return latest_per_key(spread_by(caps, "source", "file_date"), ["source", "file_date"], ["captured_at", "doc_id"])
 
 
 def table_rows(reports: DataFrame) -> DataFrame:

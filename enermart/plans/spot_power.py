@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from enermart.functions.dates import month_index, nearest_year_date
 from enermart.functions.text import clean_label, clean_number, normalize_missing, title_pieces
 from enermart.sources.html import html_nodes
-from enermart.sources.tables import market_docs, spread_documents
+from enermart.sources.tables import market_docs, spread_by
 
 DOC = ["doc_id", "source", "file_date", "captured_at"]
 ROW_CLASSES = [f"ROW_{k}" for k in range(1, 9)]
@@ -33,7 +33,7 @@ MEASURES = [("index", "Index"), ("change", "Change"), ("range", "Range"), ("deal
 
 def power_nodes(docs: DataFrame) -> DataFrame:
     caps = docs.filter(F.col("feed") == "power_spot_html").select(*DOC, "content")
-    return html_nodes(spread_documents(caps, "doc_id"), DOC, "content", partition_by="doc_id")
+    return html_nodes(spread_by(caps, "doc_id"), DOC, "content", partition_by="doc_id")
 
 
 def report_labels(nodes: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from enermart.functions.dates import safe_make_date
 from enermart.operators.latest import latest_per_key
-from enermart.sources.tables import spread_documents
+from enermart.sources.tables import spread_by
 
 # Commas outside double quotes separate cells (Java regular expression).
 _CELL_SEPARATOR = ',(?=(?:[^"]*"[^"]*")*[^"]*$)'
@@ -32,7 +32,7 @@ def cell(cells: Column, header: Column, name: str) -> Column:
 def settle_files(docs: DataFrame, feed: str = "settle_csv") -> DataFrame:
     """One capture per source and file date of the feed: the earliest."""
     caps = docs.filter(F.col("feed") == feed).select("source", "file_date", "doc_id", "captured_at", "content")
-    return latest_per_key(spread_documents(caps, "source", "file_date"), ["source", "file_date"], ["captured_at", "doc_id"], earliest=True)
+    return latest_per_key(spread_by(caps, "source", "file_date"), ["source", "file_date"], ["captured_at", "doc_id"], earliest=True)
 
 
 def settle_lines(files: DataFrame) -> DataFrame:

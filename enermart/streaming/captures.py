@@ -102,9 +102,16 @@ def rebuild_days(spark: SparkSession, archive: str, days: DataFrame, tables: dic
     if bounds is None or bounds["lo"] is None:
         return
     lo, hi = bounds["lo"], bounds["hi"]
-    docs = (spark.read.parquet(archive)
-            .filter((F.col("file_date") >= F.date_sub(F.lit(lo), 7)) & (F.col("file_date") <= F.date_add(F.lit(hi), 7))))
     touched = days.select(F.col("day")).distinct()
+    # Only the week either side of each touched day is read: a file that
+    # arrives months late does not pull in every day between it and today.
+    # The range prunes archive partitions statically; the semi-join keeps
+    # the exact days (a handful per batch, so it is planned as a broadcast).
+    near = touched.select(F.explode(F.sequence(F.date_sub("day", 7), F.date_add("day", 7))).alias("file_date")) \
+        .distinct()
+    docs = (spark.read.parquet(archive)
+            .filter((F.col("file_date") >= F.date_sub(F.lit(lo), 7)) & (F.col("file_date") <= F.date_add(F.lit(hi), 7)))
+            .join(near, "file_date", "left_semi"))
     for name, (builder, day_col) in tables.items():
         rows = builder(docs).join(touched.withColumnRenamed("day", day_col), day_col, "left_semi")
         target = f"{root}/{name}"
