@@ -223,6 +223,21 @@ def lmp_monthly_node_prices(spark: SparkSession, folder: str) -> DataFrame:
                  F.count_if(F.col("mw") < 0).alias("negative_hours")))
 
 
+def lmp_hourly_shape(spark: SparkSession, folder: str) -> DataFrame:
+    """Day-ahead price shape per node and month: mean price by hour ending and its ratio to the flat price.
+
+    ``shape`` is the hour's mean divided by the mean of the node's hourly
+    means in that month (NULL when that mean is 0), the profile used to shape
+    a flat monthly price into hours.  The window runs over at most 24
+    aggregated rows per node and month.
+    """
+    cur = current_prices(_lmp(lmp_rows(spark, folder), "DAM")).filter(F.col("mw").isNotNull())
+    hourly = (cur.groupBy("node", F.trunc("opr_date", "month").alias("month"), "opr_hour")
+              .agg(F.avg("mw").alias("avg_mw"), F.count(F.lit(1)).alias("days")))
+    flat = F.avg("avg_mw").over(Window.partitionBy("node", "month"))
+    return hourly.withColumn("shape", F.when(flat != 0, F.col("avg_mw") / flat))
+
+
 def lmp_top_price_hours(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
     """The ``k`` highest day-ahead price hours per node and month (ties: earlier interval first)."""
     cur = (current_prices(_lmp(lmp_rows(spark, folder), "DAM")).filter(F.col("mw").isNotNull())
@@ -372,6 +387,14 @@ SELECT node, CAST(date_trunc('month', opr_date) AS DATE) AS month, avg(mw) AS av
 FROM current WHERE mw IS NOT NULL GROUP BY ALL
 """
 
+LMP_HOURLY_SHAPE_SQL = _with_current("WHERE lmp_type = 'LMP' AND market_run_id = 'DAM'") + """
+, hourly AS (
+  SELECT node, CAST(date_trunc('month', opr_date) AS DATE) AS month, opr_hour, avg(mw) AS avg_mw, count(*) AS days
+  FROM current WHERE mw IS NOT NULL GROUP BY ALL)
+SELECT h.*, CASE WHEN m.flat <> 0 THEN h.avg_mw / m.flat END AS shape
+FROM hourly h JOIN (SELECT node, month, avg(avg_mw) AS flat FROM hourly GROUP BY ALL) m USING (node, month)
+"""
+
 LMP_TOP_PRICE_HOURS_SQL = _with_current("WHERE lmp_type = 'LMP' AND market_run_id = 'DAM'") + """
 SELECT node, month, rank, interval_start_gmt, mw FROM (
   SELECT node, CAST(date_trunc('month', opr_date) AS DATE) AS month, interval_start_gmt, mw,

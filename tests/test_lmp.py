@@ -21,6 +21,7 @@ CASES = [
     (lmp.lmp_hub_spread, lmp.LMP_HUB_SPREAD_SQL),
     (lmp.lmp_daily_stats, lmp.LMP_DAILY_STATS_SQL),
     (lmp.lmp_monthly_node_prices, lmp.LMP_MONTHLY_NODE_PRICES_SQL),
+    (lmp.lmp_hourly_shape, lmp.LMP_HOURLY_SHAPE_SQL),
     (lmp.lmp_top_price_hours, lmp.LMP_TOP_PRICE_HOURS_SQL),
     (lmp.lmp_rolling_average, lmp.LMP_ROLLING_AVERAGE_SQL),
     (lmp.lmp_dam_rtpd_gap, lmp.LMP_DAM_RTPD_GAP_SQL),
