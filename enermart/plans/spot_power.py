@@ -16,6 +16,7 @@ delivery date wins, as a later report for that day replaces the earlier one.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -32,13 +33,22 @@ MEASURES = [("index", "Index"), ("change", "Change"), ("range", "Range"), ("deal
 
 
 def power_nodes(docs: DataFrame) -> DataFrame:
+    """Table cells and rows of every power report: position, enclosing row, tag, class and text.
+
+    Labels and data rows both read these; only cells and rows are kept (with
+    the class as a plain column), so each report is decoded once and the
+    persisted rows stay small.
+    """
     caps = docs.filter(F.col("feed") == "power_spot_html").select(*DOC, "content")
-    return html_nodes(spread_by(caps, "doc_id"), DOC, "content", partition_by="doc_id")
+    nodes = html_nodes(spread_by(caps, "doc_id"), DOC, "content", partition_by="doc_id", persist=False)
+    return (nodes.filter(F.col("tag").isin("td", "th", "tr"))
+            .select(*DOC, "pos", "row_pos", "tag", F.col("attrs")["class"].alias("cls"), "text")
+            .persist(StorageLevel.MEMORY_AND_DISK))
 
 
 def report_labels(nodes: DataFrame) -> DataFrame:
     """Per report: title, delivery date, region labels, period labels and column names."""
-    cls = F.col("attrs")["class"]
+    cls = F.col("cls")
     cells = nodes.filter(F.col("tag").isin("td", "th"))
     rows = nodes.filter(F.col("tag") == "tr").select("doc_id", F.col("pos").alias("row_pos"),
                                                      cls.alias("row_class"))
@@ -74,10 +84,10 @@ def latest_reports(labels: DataFrame) -> DataFrame:
 
 def zipped_rows(nodes: DataFrame) -> DataFrame:
     """Data rows: the n-th cell of each class ROW_1..ROW_8 forms row n."""
-    cls = F.col("attrs")["class"]
+    cls = F.col("cls")
     cells = nodes.filter(F.col("tag").isin("td", "th") & cls.isin(*ROW_CLASSES))
     w = Window.partitionBy("doc_id", cls).orderBy("pos")
-    numbered = cells.select("doc_id", cls.alias("cls"), "text", F.row_number().over(w).alias("n"))
+    numbered = cells.select("doc_id", "cls", "text", F.row_number().over(w).alias("n"))
     return numbered.groupBy("doc_id", "n").agg(
         *[F.max(F.when(F.col("cls") == c, F.col("text"))).alias(c) for c in ROW_CLASSES])
 
