@@ -37,9 +37,9 @@ def current_prices(rows: DataFrame, *, with_revisions: bool = False,
                    cluster_by: Sequence[str] | None = None) -> DataFrame:
     """One current row per node, market, type and interval: latest capture wins (ties: greatest doc_id).
 
-    Copies of a line inside one archive are identical, so they need no
-    separate pass: ``max_by`` keeps one of them.  ``revisions`` counts the
-    other archives that held the key.
+    Copies of a line inside one archive are identical: for the current row
+    alone ``max_by`` keeps one of them; with ``revisions`` (the number of
+    other archives that held the key) they are collapsed per archive first.
     """
     keep = PRICE_KEY + ["opr_date", "opr_hour", "opr_interval", "interval_end_gmt",
                         "mw", "doc_id", "captured_at"]
@@ -47,12 +47,17 @@ def current_prices(rows: DataFrame, *, with_revisions: bool = False,
         rows = spread_by(rows.select(*keep), *PRICE_KEY)
     if not with_revisions:
         return latest_per_key(rows.select(*keep), PRICE_KEY, ["captured_at", "doc_id"], cluster_by=cluster_by)
-    # One pass: Spark plans a single distinct count with the latest-version
-    # pick as a two-level aggregate over one scan.
+    # Copies of a line inside one archive are identical, so they collapse per
+    # archive first in a hash aggregate (fixed-width buffers only); the pick
+    # of the latest archive and the count of the others then sort only one
+    # row per key and archive.  Both aggregates reuse the price-key
+    # partitioning of the spread rows.
     others = [c for c in keep if c not in PRICE_KEY]
+    fixed = [c for c in others if c not in ("doc_id", "captured_at")]
+    per_archive = (rows.groupBy(*PRICE_KEY, "doc_id")
+                   .agg(F.max("captured_at").alias("captured_at"), *[F.first(c).alias(c) for c in fixed]))
     win = F.max_by(F.struct(*others), F.struct("captured_at", "doc_id"))
-    out = (rows.select(*keep).groupBy(*PRICE_KEY)
-           .agg(win.alias("_win"), (F.count_distinct("doc_id") - 1).alias("revisions")))
+    out = per_archive.groupBy(*PRICE_KEY).agg(win.alias("_win"), (F.count(F.lit(1)) - 1).alias("revisions"))
     return out.select(*PRICE_KEY, *[F.col(f"_win.{c}").alias(c) for c in others], "revisions")
 
 
