@@ -60,16 +60,31 @@ def mix(x: np.ndarray) -> np.ndarray:
 
 
 def run_hashes(symbols: np.ndarray, length: int) -> np.ndarray:
-    """The hash of every run of ``length`` symbols (of all of them, if there are fewer)."""
-    length = min(length, len(symbols))
+    """The hash of every run of ``length`` symbols along the last axis (of all of them, if there are fewer)."""
+    size = symbols.shape[-1]
+    length = min(length, size)
     if not length:
-        return symbols[:0]
-    count = len(symbols) - length + 1
-    total = symbols[:count].copy()
-    for k in range(1, length):
-        total *= _MIX_A
-        total += symbols[k : k + count]
-    return mix(total)
+        return symbols[..., :0]
+    block, width, factor = symbols, 1, _MIX_A  # hashes of all runs of ``width`` symbols
+    total, done = None, 0  # hashes of the first ``done`` symbols of each run
+    with np.errstate(over="ignore"):
+        while True:
+            if length & width:
+                total = block if total is None else total[..., : size - done - width + 1] * factor + block[..., done:]
+                done += width
+            if done == length:
+                return mix(total)
+            block = block[..., :-width] * factor + block[..., width:]
+            factor, width = factor * factor, 2 * width
+
+
+def sliding(reduce: np.ufunc, x: np.ndarray, length: int) -> np.ndarray:
+    """The minimum or maximum of every run of ``length`` values."""
+    width = 1
+    while 2 * width <= length:
+        x = reduce(x[:-width], x[width:])
+        width *= 2
+    return x if width == length else reduce(x[: len(x) - (length - width)], x[length - width :])
 
 
 def covered(starts: np.ndarray, length: int, size: int) -> np.ndarray:
@@ -96,17 +111,12 @@ def stored(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
-def batches(rows: Iterable[tuple], schema: pa.Schema, size: int = 2000) -> Iterator[pa.RecordBatch]:
-    """Arrow batches of at most ``size`` rows."""
-    held: list[tuple] = []
-    for row in rows:
-        held.append(row)
-        if len(held) == size:
-            yield _batch(held, schema)
-            held = []
-    if held:
-        yield _batch(held, schema)
-
-
-def _batch(rows: list[tuple], schema: pa.Schema) -> pa.RecordBatch:
-    return pa.record_batch([pa.array(c, t) for c, t in zip(zip(*rows), schema.types, strict=True)], schema=schema)
+def merge_spans(spans: Iterable[dict]) -> list[tuple[int, int]]:
+    """Spans that touch or overlap become one; the result is in order."""
+    out: list[tuple[int, int]] = []
+    for start, stop in sorted((s["start"], s["stop"]) for s in spans):
+        if out and start <= out[-1][1]:
+            out[-1] = (out[-1][0], max(stop, out[-1][1]))
+        else:
+            out.append((start, stop))
+    return out

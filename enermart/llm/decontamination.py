@@ -21,7 +21,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from enermart.llm.common import utf8, values
+from enermart.llm.common import merge_spans, utf8, values
 
 WINDOW = 10
 #: Words of the benchmark that are searched for at once, about; longer items are cut with an overlap.
@@ -78,30 +78,20 @@ class Benchmark:
         self.single = by_length.pop(1, {})
         self.searches = [Search(length, strings) for length, strings in by_length.items()]
 
-    def find(self, words: list[bytes]) -> tuple[list[tuple[int, int]], set]:
+    def find(self, words: list[bytes]) -> tuple[list[dict], set]:
         spans, found = [], set()
         for search in self.searches:
             for first, items in search.hits(words):
-                spans.append((first, first + search.length))
+                spans.append({"start": first, "stop": first + search.length})
                 found |= items
         if self.single:
             for k, word in enumerate(words):
                 if items := self.single.get((word,)):
-                    spans.append((k, k + 1))
+                    spans.append({"start": k, "stop": k + 1})
                     found |= items
         return spans, found
 
 
-def merged(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
-    out: list[tuple[int, int]] = []
-    for start, stop in sorted(spans):
-        if out and start <= out[-1][1]:
-            out[-1] = (out[-1][0], max(stop, out[-1][1]))
-        else:
-            out.append((start, stop))
-    return out
-
-
 def _cut(texts: pa.Array) -> pa.Array:
     """Long items in pieces that overlap, so that each window lies in one of them."""
     out = []
@@ -121,9 +111,9 @@ def _searcher(items: Broadcast):
                 words = words_of(text)
                 spans, found = test.find(words)
                 if known:
-                    spans += [(s["start"], s["stop"]) for s in known["spans"]]
+                    spans += known["spans"]
                     found |= set(known["items"])
-                out.append({"n_words": len(words), "spans": [{"start": a, "stop": b} for a, b in merged(spans)], "items": sorted(found - {None})})
+                out.append({"n_words": len(words), "spans": [{"start": a, "stop": b} for a, b in merge_spans(spans)], "items": sorted(found - {None})})
             yield pa.array(out, _FOUND_ARROW)
 
     return F.arrow_udf(search, FOUND)

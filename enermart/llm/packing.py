@@ -24,7 +24,9 @@ import os
 from collections.abc import Iterator
 from functools import lru_cache
 
+import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -36,26 +38,35 @@ PACKET = 512
 END_TOKEN = 1
 BUCKET_ROWS = 50_000
 #: Words whose ids one Python worker remembers before it starts afresh.
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 500_000
 
 
 PIECES = "array<struct<start: long, length: long, sequence_id: long, offset: long, ids: binary>>"
+_IDS_ARROW = pa.struct([("n", pa.int64()), ("ids", pa.binary())])
 _PIECES_ARROW = pa.list_(pa.struct([*[(n, pa.int64()) for n in ("start", "length", "sequence_id", "offset")], ("ids", pa.binary())]))
 
 
 class WordIds(dict):
-    """Token ids of words as little-endian bytes; the vocabulary's tokens never reach across white space."""
+    """Token ids of words, packed in bytes; the vocabulary's tokens never reach across white space."""
 
     def __init__(self, vocabulary: str):
         self.tokenizer = Tokenizer.from_str(vocabulary)
+        self.kind = "<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4"
 
     def encode(self, text: str) -> bytes:
-        return b"".join(x.to_bytes(4, "little") for x in self.tokenizer.encode(text, add_special_tokens=False).ids)
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, self.kind).tobytes()
 
     def __missing__(self, word: str) -> bytes:
         if len(self) >= REMEMBERED_WORDS:
             self.clear()
-        found = self[word] = self.encode(word)
+        small = word.lower()
+        if small != word and "\u0130" not in word and "\u03a3" not in word:  # these two depend on what follows
+            found = self[small]
+        elif word[-1] in ",." and word[-2:-1].isalpha():  # a letter and a stop never share a token
+            found = self[word[:-1]] + self[word[-1]]
+        else:
+            found = self.encode(word)
+        self[word] = found
         return found
 
     def of(self, text: str | None) -> bytes:
@@ -65,7 +76,7 @@ class WordIds(dict):
             ids = self.encode(text)
         else:
             ids = b"".join(map(self.__getitem__, text.split()))
-        return ids + END_TOKEN.to_bytes(4, "little")
+        return ids + np.array([END_TOKEN], self.kind).tobytes()
 
 
 @lru_cache(1)
@@ -73,20 +84,19 @@ def _word_ids(vocabulary: str) -> WordIds:
     return WordIds(vocabulary)
 
 
-def vocabulary(spark: SparkSession, path: str | None = None):
+def vocabulary(spark: SparkSession, path: str | None = None) -> Broadcast:
     """The tokenizer's file, sent to every executor; by default the word vocabulary in the folder TOKENIZER_DIR."""
     with open(path or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
         return spark.sparkContext.broadcast(file.read())
 
 
-def _token_count(text: Column, held) -> Column:
-    @F.arrow_udf("long")
-    def count(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
+def _tokenised(text: Column, held: Broadcast) -> Column:
+    def ids_of(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         ids = _word_ids(held.value)
         for batch in texts:
-            yield pa.array([len(ids.of(text)) // 4 for text in values(batch)], pa.int64())
+            yield pa.array([{"n": len(x) // np.dtype(ids.kind).itemsize, "ids": x} for x in map(ids.of, values(batch))], _IDS_ARROW)
 
-    return count(text)
+    return F.arrow_udf(ids_of, "n long, ids binary")(text)
 
 
 def _running(rows: DataFrame, within: list[str], bucket: str, order: list[str], amount: str, into: str) -> DataFrame:
@@ -114,24 +124,25 @@ def place(docs: DataFrame, sequence: int = SEQUENCE, packet: int = PACKET) -> Da
     return _running(served, [], "rounds", ["round", "stratum", "at"], "length", "position").select("row", "start", "length", "position")
 
 
-def pack(docs: DataFrame, held, source_col: str = "source", text_col: str = "text", keep: tuple[str, ...] = ("doc_id",), sequence: int = SEQUENCE, packet: int = PACKET) -> DataFrame:
+def pack(docs: DataFrame, held: Broadcast, source_col: str = "source", text_col: str = "text", keep: tuple[str, ...] = ("doc_id",), sequence: int = SEQUENCE, packet: int = PACKET) -> DataFrame:
     """One row per piece: the columns to keep, ``doc_tokens``, ``start``, ``length``, ``sequence_id``, ``offset`` and the token ``ids``.
 
-    ``held`` is what ``vocabulary`` returns.  Texts are tokenised twice, to count and to cut, since that costs less than moving ids.
+    ``held`` is what ``vocabulary`` returns.  Texts are tokenised once and their ids stored; the placing reads only counts.
     """
-    text = F.col(text_col)
     stratum = F.coalesce(F.concat(F.lit("="), F.col(source_col).cast("string")), F.lit(""))
-    table = stored(docs.select(F.monotonically_increasing_id().alias("row"), F.struct(*keep).alias("kept"), stratum.alias("stratum"), text.alias("text"), _token_count(text, held).alias("n_tokens")))
+    table = stored(docs.select(F.monotonically_increasing_id().alias("row"), F.struct(*keep).alias("kept"), stratum.alias("stratum"), _tokenised(F.col(text_col), held).alias("t")).select("row", "kept", "stratum", F.col("t.n").alias("n_tokens"), F.col("t.ids").alias("ids")))
     placed = place(table.select("row", "stratum", "n_tokens"), sequence, packet)
     by_row = placed.groupBy("row").agg(F.sort_array(F.collect_list(F.struct("start", "length", "position"))).alias("packets"))
 
-    @F.arrow_udf(PIECES)
-    def cut(columns: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        ids = _word_ids(held.value)
-        for texts, packets in columns:
-            yield pa.array([_pieces(ids.of(t), p, sequence) for t, p in zip(values(texts), values(packets), strict=True)], _PIECES_ARROW)
+    def cut(columns: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        for ids, counts, packets in columns:
+            out = []
+            for packed, n, where in zip(values(ids), values(counts), values(packets), strict=True):
+                wide = np.frombuffer(packed, f"<u{len(packed) // n}").astype("<u4").tobytes()
+                out.append(_pieces(wide, where, sequence))
+            yield pa.array(out, _PIECES_ARROW)
 
-    pieces = table.join(by_row, "row").select("kept", "n_tokens", F.explode(cut("text", "packets")).alias("piece"))
+    pieces = table.join(by_row, "row").select("kept", "n_tokens", F.explode(F.arrow_udf(cut, PIECES)("ids", "n_tokens", "packets")).alias("piece"))
     return pieces.select("kept.*", F.col("n_tokens").alias("doc_tokens"), "piece.*")
 
 

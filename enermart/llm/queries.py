@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from enermart.llm import compression_classifier, decontamination, packing, quality_rules, sharding, url_filters, web_archive
+from enermart.llm import compression_classifier, decontamination, jaccard_join, packing, quality_rules, recompression_dedup, sharding, suffix_dedup, url_filters, web_archive
 from enermart.llm.common import read_table, shared_folder, utf8
 
 URL_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
@@ -71,12 +71,19 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def near_copies(spark: SparkSession, folder: str) -> DataFrame:
-    raise NotImplementedError
+    """Every document's component of near-duplicates."""
+    linked = jaccard_join.link_documents(read_table(spark, folder, "documents").select("doc_id", "text"))
+    return linked.select("doc.doc_id", "n_shingles", F.col("component").alias("component_id"))
 
 
 def repeated_words(spark: SparkSession, folder: str) -> DataFrame:
-    raise NotImplementedError
+    """Every document without the passages of 20 words that occurred before."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    return recompression_dedup.remove_repeated_words(docs).select("doc.doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
 
 
 def repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
-    raise NotImplementedError
+    """Every document without the strings of 200 bytes that occur anywhere else."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    cut = suffix_dedup.remove_repeated_bytes(docs)
+    return cut.select("doc.doc_id", "n_bytes", (F.col("n_bytes") - F.length("kept")).alias("n_removed"), F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
