@@ -10,9 +10,11 @@ member.  Members are first linked within their group.  Then a member visits the
 of other components that share one of its rarest tokens; a group is opened only if the union of its
 tokens holds enough of the visitor's, and each comparison is exact on whole sets.
 
-Sets are compared by SKETCH least hashes before they are compared whole.  Of two sets that
-are similar enough, at least FEWEST of these agree except with a probability below 1e-10;
-sets of up to SKETCH shingles are never missed.  Shingles are known by 64-bit hashes.
+Rare tokens are told by a sketch, a set's least hashes: first a short one of every set, then a
+longer one of the sets that are left.  Of two sets that are similar enough, the stated number of
+these agree except with a probability below 1e-10; sets that a sketch holds whole are never
+missed.  Since so many must agree, each set needs only its rarest tokens to be found, and
+passages that many documents share bring none together.  Shingles are known by 64-bit hashes.
 
 Documents without words or text have an empty set and link with nothing.  Repeated rows are
 documents of their own, with equal sets.
@@ -32,12 +34,14 @@ from enermart.llm.components import connected_components
 
 SHINGLE = 5
 SIMILAR = 80
-SKETCH = 64
-FEWEST = 28
+#: Least hashes in a sketch, and how many of them agree at least: of every set, then of those left.
+SKETCH, AGREE = 48, 18
+LONG_SKETCH, LONG_AGREE = 256, 156
 GROUP = 256
 
 _SKETCH = "n int, a long, b long, least array<long>"
 _SKETCH_ARROW = pa.struct([("n", pa.int32()), ("a", pa.int64()), ("b", pa.int64()), ("least", pa.list_(pa.int64()))])
+_SETS_ARROW = pa.struct([("n", pa.int32()), ("least", pa.list_(pa.int64())), ("tokens", pa.binary())])
 _EDGE_ARROW = pa.schema([("a", pa.int64()), ("b", pa.int64())])
 
 
@@ -60,7 +64,8 @@ def _sketches(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
 def _sets(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
     hashes = WordHashes()
     for batch in texts:
-        yield pa.array([shingles(text, hashes).tobytes() for text in values(batch)], pa.binary())
+        found = [shingles(text, hashes) for text in values(batch)]
+        yield pa.array([{"n": len(x), "least": x[:LONG_SKETCH], "tokens": x.tobytes()} for x in found], _SETS_ARROW)
 
 
 class Group:
@@ -170,6 +175,17 @@ def _link_members(members: DataFrame, sets: DataFrame) -> DataFrame:
     return _relabel(labelled, _open(hosts.union(guests), within=False)).select("row", F.col("label").alias("root"))
 
 
+def _rare(tokens: DataFrame, size: int, agree: int) -> DataFrame:
+    """Sets that could link, with their ``least`` shared token and their ``rare`` ones, of which linked sets have one in common.
+
+    tokens: ``row``, ``n`` (the set's size) and each ``token`` of a sketch of ``size``.
+    """
+    shared = tokens.groupBy("token").agg(F.count("*").alias("held")).where("held > 1")
+    needed = F.when(100 * F.col("n") <= SIMILAR * size, F.ceil(F.col("n") * SIMILAR / 100)).otherwise(agree).cast("int")
+    found = tokens.join(shared, "token").groupBy("row").agg(F.sort_array(F.collect_list(F.struct("held", "token"))).alias("found"), F.min("token").alias("least"), F.first("n").alias("n"))
+    return found.where(F.size("found") >= needed).select("row", "least", F.slice("found", 1, F.size("found") - needed + 1)["token"].alias("rare"))
+
+
 def link_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Rows of ``doc`` (all columns of a document), ``n_shingles``, ``component`` (its smallest id) and ``is_first``.
 
@@ -182,18 +198,11 @@ def link_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     heads = rows.groupBy("set").agg(F.min("row").alias("head"))
 
     single = texts.join(heads.where("set.n > 0").select(F.col("head").alias("row")), "row")
-    tokens = single.select("row", "n", F.explode("least").alias("token"))
-    shared = tokens.groupBy("token").agg(F.count("*").alias("held")).where("held > 1")
-    fewest = F.least(F.lit(FEWEST), F.ceil(F.col("n") * SIMILAR / 100)).cast("int")
-    members = (
-        tokens.join(shared, "token")
-        .groupBy("row")
-        .agg(F.sort_array(F.collect_list(F.struct("held", "token"))).alias("found"), F.min("token").alias("least"), F.first("n").alias("n"))
-        .where(F.size("found") >= fewest)
-        .select("row", "least", F.slice("found", 1, F.size("found") - fewest + 1)["token"].alias("rare"))
-    )
-    members = stored(members)
-    sets = stored(texts.select("row", F.col("doc")[text_col].alias("text")).join(members.select("row"), "row").select("row", F.arrow_udf(_sets, "binary")(utf8("text")).alias("tokens")))
+    left = stored(_rare(single.select("row", "n", F.explode("least").alias("token")), SKETCH, AGREE).select("row"))
+    sets = F.arrow_udf(_sets, "n int, least array<long>, tokens binary")("text")
+    sets = stored(texts.select("row", utf8(F.col("doc")[text_col]).alias("text")).join(left, "row").select("row", sets.alias("s")).select("row", "s.*"))
+    members = stored(_rare(sets.select("row", "n", F.explode("least").alias("token")), LONG_SKETCH, LONG_AGREE))
+    sets = sets.select("row", "tokens")
     roots = _link_members(members, sets)
 
     placed = rows.join(heads, "set").join(roots.withColumnRenamed("row", "head"), "head", "left").select("row", "id", F.coalesce("root", "head").alias("root"))
