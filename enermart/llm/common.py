@@ -4,15 +4,18 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 import numpy as np
 import pyarrow as pa
 import xxhash
+import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 #: Words whose hashes one Python worker remembers before it starts afresh.
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 200_000
 
 _MIX_A = np.uint64(0x9E3779B97F4A7C15)
 _MIX_B = np.uint64(0xBF58476D1CE4E5B9)
@@ -104,13 +107,48 @@ def shared_folder(spark: SparkSession) -> str:
     return f"{base.rstrip('/')}/{uuid.uuid4().hex}"
 
 
+_made: ContextVar[list[str] | None] = ContextVar("folders made by stored()", default=None)
+
+
 def stored(df: DataFrame) -> DataFrame:
     """Write the rows to a shared folder and read them back: later steps don't repeat the work, and lost executors take nothing along."""
     folder = shared_folder(df.sparkSession)
+    if (made := _made.get()) is not None:
+        made.append(folder)
     df.write.parquet(folder, compression="zstd")
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
+@contextmanager
+def passing_tables(spark: SparkSession) -> Iterator[None]:
+    """What ``stored`` writes inside goes at the end; results must be stored outside before that, with ``stored_for_good``."""
+    token = _made.set(made := [])
+    try:
+        yield
+    finally:
+        _made.reset(token)
+        for folder in made:
+            path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+            path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
+def stored_for_good(df: DataFrame) -> DataFrame:
+    """``stored``, for a result that outlives ``passing_tables``."""
+    token = _made.set(None)
+    try:
+        return stored(df)
+    finally:
+        _made.reset(token)
+
+
+def pack_text(text: bytes) -> bytes:
+    """Texts move between tasks compressed."""
+    return zstandard.compress(text, 1)
+
+
+unpack_text = zstandard.decompress
+
+
 def merge_spans(spans: Iterable[dict]) -> list[tuple[int, int]]:
     """Spans that touch or overlap become one; the result is in order."""
     out: list[tuple[int, int]] = []

@@ -29,7 +29,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from enermart.llm.common import WordHashes, mix, run_hashes, stored, utf8, values
+from enermart.llm.common import WordHashes, mix, passing_tables, run_hashes, stored, stored_for_good, utf8, values
 from enermart.llm.components import connected_components
 
 SHINGLE = 5
@@ -197,13 +197,14 @@ def link_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     rows = texts.select("row", F.col("doc")[id_col].alias("id"), F.struct("n", "a", "b", alone.alias("alone")).alias("set"))
     heads = rows.groupBy("set").agg(F.min("row").alias("head"))
 
-    single = texts.join(heads.where("set.n > 0").select(F.col("head").alias("row")), "row")
-    left = stored(_rare(single.select("row", "n", F.explode("least").alias("token")), SKETCH, AGREE).select("row"))
-    sets = F.arrow_udf(_sets, "n int, least array<long>, tokens binary")("text")
-    sets = stored(texts.select("row", utf8(F.col("doc")[text_col]).alias("text")).join(left, "row").select("row", sets.alias("s")).select("row", "s.*"))
-    members = stored(_rare(sets.select("row", "n", F.explode("least").alias("token")), LONG_SKETCH, LONG_AGREE))
-    sets = sets.select("row", "tokens")
-    roots = _link_members(members, sets)
+    with passing_tables(docs.sparkSession):
+        single = texts.join(heads.where("set.n > 0").select(F.col("head").alias("row")), "row")
+        left = stored(_rare(single.select("row", "n", F.explode("least").alias("token")), SKETCH, AGREE).select("row"))
+        sets = F.arrow_udf(_sets, "n int, least array<long>, tokens binary")("text")
+        sets = stored(texts.select("row", utf8(F.col("doc")[text_col]).alias("text")).join(left, "row").select("row", sets.alias("s")).select("row", "s.*"))
+        members = stored(_rare(sets.select("row", "n", F.explode("least").alias("token")), LONG_SKETCH, LONG_AGREE))
+        sets = sets.select("row", "tokens")
+        roots = stored_for_good(_link_members(members, sets))
 
     placed = rows.join(heads, "set").join(roots.withColumnRenamed("row", "head"), "head", "left").select("row", "id", F.coalesce("root", "head").alias("root"))
     firsts = placed.groupBy("root").agg(F.min("id").alias("component"), F.min(F.struct(F.col("id").isNull(), "id", "row")).alias("first"))

@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from enermart.llm.common import WordHashes, merge_spans, mix, utf8, values
+from enermart.llm.common import WordHashes, merge_spans, mix, unpack_text, values
 from enermart.llm.repeats import Windows, find_repeats
 
 LENGTH = 20
@@ -62,7 +62,7 @@ def _same(symbols: np.ndarray) -> np.ndarray:
 def _cut(columns: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
     for texts, spans in columns:
         out = []
-        for text, found in zip(values(texts), values(spans), strict=True):
+        for text, found in zip(map(unpack_text, values(texts)), values(spans), strict=True):
             words, kept, at = text.split(), [], 0
             for start, stop in merge_spans(found):
                 kept += words[at:start]
@@ -73,8 +73,8 @@ def _cut(columns: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
 
 
 def remove_repeated_words(docs: DataFrame, length: int = LENGTH, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Rows of ``doc`` (all columns of a document), ``n_words``, ``n_removed`` and the ``kept`` words joined by spaces."""
+    """Rows of ``doc`` (a document's columns but the text), ``n_words``, ``n_removed`` and the ``kept`` words joined by spaces."""
     windows = Windows(length, NAMED, MARGIN, _words_reader, _same, np.uint64, symbol_starts)
     repeats = find_repeats(docs, windows, keep_first=True, id_col=id_col, text_col=text_col)
-    cut = F.arrow_udf(_cut, "n_removed long, kept binary")(utf8(F.col("doc")[text_col]), "spans")
+    cut = F.arrow_udf(_cut, "n_removed long, kept binary")("packed", "spans")
     return repeats.select("doc", F.col("size").cast("long").alias("n_words"), cut.alias("cut")).select("doc", "n_words", "cut.*")

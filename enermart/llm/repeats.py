@@ -20,15 +20,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from enermart.llm.common import mix, run_hashes, sliding, stored, text_key, utf8, values
+from enermart.llm.common import mix, pack_text, run_hashes, sliding, stored, text_key, unpack_text, utf8, values
 
 #: Surroundings that one task compares at once, about.
 TOGETHER = 8192
 #: A name with more surroundings than this is compared by Spark over all tasks.
 COMMON = 32_768
 
-_ANCHORS = "size int, names array<long>, places array<int>"
-_ANCHORS_ARROW = pa.struct([("size", pa.int32()), ("names", pa.list_(pa.int64())), ("places", pa.list_(pa.int32()))])
+_ANCHORS = "size int, names array<long>, places array<int>, packed binary"
+_ANCHORS_ARROW = pa.struct([("size", pa.int32()), ("names", pa.list_(pa.int64())), ("places", pa.list_(pa.int32())), ("packed", pa.binary())])
 _WINDOWS_ARROW = pa.list_(pa.struct([("start", pa.int32()), ("window", pa.int64())]))
 _SPAN = "row long, start int, stop int"
 _SPAN_ARROW = pa.schema([("row", pa.int64()), ("start", pa.int32()), ("stop", pa.int32())])
@@ -76,7 +76,7 @@ class Windows:
             for text in values(batch):
                 symbols = read(text)
                 names, places = self.anchors(symbols)
-                out.append({"size": len(symbols), "names": names, "places": places})
+                out.append({"size": len(symbols), "names": names, "places": places, "packed": pack_text(text)})
             yield pa.array(out, _ANCHORS_ARROW)
 
     def surroundings(self, columns: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
@@ -85,7 +85,7 @@ class Windows:
         for texts, wanted in columns:
             out = []
             for text, places in zip(values(texts), values(wanted), strict=True):
-                data, width = np.concatenate([room, read(text), room]).tobytes(), room.itemsize
+                data, width = np.concatenate([room, read(unpack_text(text)), room]).tobytes(), room.itemsize
                 out.append([data[width * (p + self.named) : width * (p + 2 * self.length - self.margin)] for p in places])
             yield pa.array(out, pa.list_(pa.binary()))
 
@@ -148,22 +148,24 @@ class Windows:
 
 
 def find_repeats(docs: DataFrame, windows: Windows, keep_first: bool, by_range: bool = False, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Rows of ``doc`` (all columns of a document), ``size`` in symbols and ``spans`` that repeated windows cover.
+    """Rows of ``doc`` (a document's columns but the text), ``packed`` text, ``size`` in symbols and ``spans`` that repeated windows cover.
 
     With ``keep_first``, the first occurrence of a window by id, row and place is no repeat; ids are then whole numbers,
     and a null id comes first.  Repeated rows are documents of their own.  ``by_range`` sorts the names over all partitions.
     """
     found = F.arrow_udf(windows.find_anchors, _ANCHORS)(utf8(text_col))
     whole = F.coalesce(F.col(id_col).cast("long"), F.lit(-(1 << 63))) if keep_first else F.lit(0).cast("long")
-    texts = stored(docs.select(F.monotonically_increasing_id().alias("row"), whole.alias("id"), text_key(text_col).alias("key"), F.struct(*docs.columns).alias("doc"), found.alias("found")).select("row", "id", "key", "doc", "found.*"))
+    rest = F.struct(F.lit(0).alias("_"), *[c for c in docs.columns if c != text_col])
+    texts = stored(docs.select(F.monotonically_increasing_id().alias("row"), whole.alias("id"), text_key(text_col).alias("key"), rest.alias("doc"), found.alias("found")).select("row", "id", "key", "doc", "found.*"))
+    bodies = texts.select("row", "packed")  # read by two joins in one way, so that the texts are shuffled once
     leads = texts.groupBy("key").agg(F.min(F.struct("id", "row")).alias("lead"), F.count("*").alias("copies"))
     status = texts.select("row", "key").join(leads, "key").select("row", (F.col("row") == F.col("lead.row")).alias("leads"), "copies")
-    anchors = texts.select("row", "names", "places").join(status.where("leads").select("row"), "row").select("row", F.explode(F.arrays_zip("names", "places")).alias("a")).select("row", F.col("a.names").alias("name"), F.col("a.places").alias("place"))
+    anchors = texts.select("row", "id", "size", "names", "places").join(status.where("leads").select("row"), "row").select("row", "id", "size", F.explode(F.arrays_zip("names", "places")).alias("a"))
+    anchors = anchors.select("row", "id", "size", F.col("a.names").alias("name"), F.col("a.places").alias("place"))
     shared = anchors.groupBy("name").agg(F.count("*").alias("n")).where("n > 1")
-    wanted = anchors.join(shared, "name").groupBy("row").agg(F.collect_list(F.struct("place", "name", (F.col("n") > COMMON).alias("common"))).alias("wanted"))
-    body = texts.select("row", "id", "size", utf8(F.col("doc")[text_col]).alias("text")).join(wanted, "row")
-    around = F.arrow_udf(windows.surroundings, "array<binary>")("text", F.col("wanted.place"))
-    around = body.select("row", "id", "size", F.explode(F.arrays_zip("wanted", around.alias("around"))).alias("a")).select("row", "id", "size", "a.wanted.*", "a.around")
+    wanted = anchors.join(shared, "name").groupBy("row").agg(F.first("id").alias("id"), F.first("size").alias("size"), F.collect_list(F.struct("place", "name", (F.col("n") > COMMON).alias("common"))).alias("wanted"))
+    around = F.arrow_udf(windows.surroundings, "array<binary>")("packed", F.col("wanted.place"))
+    around = bodies.join(wanted, "row").select("row", "id", "size", F.explode(F.arrays_zip("wanted", around.alias("around"))).alias("a")).select("row", "id", "size", "a.wanted.*", "a.around")
     dealt = around.where("not common").drop("common")
     dealt = (dealt.repartitionByRange("name") if by_range else dealt.repartition("name")).sortWithinPartitions("name")
     spans = dealt.mapInArrow(windows.comparer(keep_first), _SPAN).union(_common_repeats(around.where("common"), windows, keep_first))
@@ -171,7 +173,8 @@ def find_repeats(docs: DataFrame, windows: Windows, keep_first: bool, by_range:
     entire = (F.col("size") >= windows.length) & ((F.col("copies") > 1) & ~(F.col("leads") & F.lit(keep_first)))
     all_of_it = F.array(F.struct(F.lit(0).alias("start"), F.col("size").alias("stop")))
     none = F.array().cast("array<struct<start: int, stop: int>>")
-    return texts.select("row", "doc", "size").join(status, "row").join(by_row, "row", "left").select("doc", "size", F.when(entire, all_of_it).otherwise(F.coalesce("spans", none)).alias("spans"))
+    judged = texts.select("row", "doc", "size").join(status, "row").join(by_row, "row", "left").select("row", "doc", "size", F.when(entire, all_of_it).otherwise(F.coalesce("spans", none)).alias("spans"))
+    return bodies.join(judged, "row").drop("row")
 
 
 def _common_repeats(around: DataFrame, windows: Windows, keep_first: bool) -> DataFrame:

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from enermart.llm.common import merge_spans, mix, utf8, values
+from enermart.llm.common import merge_spans, mix, unpack_text, values
 from enermart.llm.repeats import Windows, find_repeats
 
 LENGTH = 200
@@ -41,7 +41,7 @@ def _widen(symbols: np.ndarray) -> np.ndarray:
 def _cut(columns: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
     for texts, spans in columns:
         out = []
-        for text, found in zip(values(texts), values(spans), strict=True):
+        for text, found in zip(map(unpack_text, values(texts)), values(spans), strict=True):
             found, kept, at = merge_spans(found), [], 0
             for start, stop in found:
                 kept.append(text[at:start])
@@ -51,8 +51,8 @@ def _cut(columns: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
 
 
 def remove_repeated_bytes(docs: DataFrame, length: int = LENGTH, leading: int = LEADING, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Rows of ``doc`` (all columns of a document), ``n_bytes``, the removed ``spans`` and the ``kept`` bytes."""
+    """Rows of ``doc`` (a document's columns but the text), ``n_bytes``, the removed ``spans`` and the ``kept`` bytes."""
     windows = Windows(length, leading, 0, _bytes_reader, _widen, np.uint8)
     repeats = find_repeats(docs, windows, keep_first=False, by_range=True, id_col=id_col, text_col=text_col)
-    cut = F.arrow_udf(_cut, "spans array<struct<start: int, stop: int>>, kept binary")(utf8(F.col("doc")[text_col]), "spans")
+    cut = F.arrow_udf(_cut, "spans array<struct<start: int, stop: int>>, kept binary")("packed", "spans")
     return repeats.select("doc", F.col("size").cast("long").alias("n_bytes"), cut.alias("cut")).select("doc", "n_bytes", "cut.*")
