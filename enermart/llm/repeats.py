@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from enermart.llm.common import mix, pack_text, run_hashes, sliding, stored, text_key, unpack_text, utf8, values
 
 #: Surroundings that one task compares at once, about.
-TOGETHER = 8192
+TOGETHER = 2048
 #: A name with more surroundings than this is compared by Spark over all tasks.
 COMMON = 32_768
 
@@ -162,13 +162,20 @@ def find_repeats(docs: DataFrame, windows: Windows, keep_first: bool, by_range:
     status = texts.select("row", "key").join(leads, "key").select("row", (F.col("row") == F.col("lead.row")).alias("leads"), "copies")
     anchors = texts.select("row", "id", "size", "names", "places").join(status.where("leads").select("row"), "row").select("row", "id", "size", F.explode(F.arrays_zip("names", "places")).alias("a"))
     anchors = anchors.select("row", "id", "size", F.col("a.names").alias("name"), F.col("a.places").alias("place"))
-    shared = anchors.groupBy("name").agg(F.count("*").alias("n")).where("n > 1")
-    wanted = anchors.join(shared, "name").groupBy("row").agg(F.first("id").alias("id"), F.first("size").alias("size"), F.collect_list(F.struct("place", "name", (F.col("n") > COMMON).alias("common"))).alias("wanted"))
-    around = F.arrow_udf(windows.surroundings, "array<binary>")("packed", F.col("wanted.place"))
-    around = bodies.join(wanted, "row").select("row", "id", "size", F.explode(F.arrays_zip("wanted", around.alias("around"))).alias("a")).select("row", "id", "size", "a.wanted.*", "a.around")
-    dealt = around.where("not common").drop("common")
+    shared = stored(anchors.groupBy("name").agg(F.count("*").alias("n")).where("n > 1"))
+
+    def surroundings(names: DataFrame) -> DataFrame:
+        wanted = anchors.join(names.select("name"), "name").groupBy("row").agg(F.first("id").alias("id"), F.first("size").alias("size"), F.collect_list(F.struct("place", "name")).alias("wanted"))
+        around = F.arrow_udf(windows.surroundings, "array<binary>")("packed", F.col("wanted.place"))
+        listed = bodies.join(wanted, "row").select("row", "id", "size", F.explode(F.arrays_zip("wanted", around.alias("around"))).alias("a"))
+        return listed.select("row", "id", "size", "a.wanted.*", "a.around")
+
+    dealt = surroundings(shared.where(F.col("n") <= COMMON))
     dealt = (dealt.repartitionByRange("name") if by_range else dealt.repartition("name")).sortWithinPartitions("name")
-    spans = dealt.mapInArrow(windows.comparer(keep_first), _SPAN).union(_common_repeats(around.where("common"), windows, keep_first))
+    spans = dealt.mapInArrow(windows.comparer(keep_first), _SPAN)
+    common = shared.where(F.col("n") > COMMON)
+    if not common.isEmpty():
+        spans = spans.union(_common_repeats(stored(surroundings(common)), windows, keep_first))
     by_row = spans.groupBy("row").agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
     entire = (F.col("size") >= windows.length) & ((F.col("copies") > 1) & ~(F.col("leads") & F.lit(keep_first)))
     all_of_it = F.array(F.struct(F.lit(0).alias("start"), F.col("size").alias("stop")))
