@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -42,6 +42,15 @@ def values(column: pa.Array | pa.ChunkedArray, at_once: int = 256) -> Iterator[b
         yield from column.slice(start, at_once).to_pylist()
 
 
+def by_pieces(convert: Callable[..., pa.Array], *columns: pa.Array, at_once: int = 256) -> pa.Array:
+    """Convert columns a few rows at a time, so that only Arrow data is held for the whole batch."""
+    parts = [convert(*(c.slice(k, at_once).to_pylist() for c in columns)) for k in range(0, max(1, len(columns[0])), at_once)]
+    whole = pa.concat_arrays(parts)
+    del parts
+    pa.default_memory_pool().release_unused()
+    return whole
+
+
 class WordHashes(dict):
     """64-bit hashes of words; each distinct word is hashed once until the table is full."""
 

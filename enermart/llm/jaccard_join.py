@@ -29,7 +29,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from enermart.llm.common import WordHashes, mix, passing_tables, run_hashes, stored, stored_for_good, utf8, values
+from enermart.llm.common import WordHashes, by_pieces, mix, passing_tables, run_hashes, stored, stored_for_good, utf8, values
 from enermart.llm.components import connected_components
 
 SHINGLE = 5
@@ -50,22 +50,30 @@ def shingles(text: bytes, hashes: WordHashes) -> np.ndarray:
     return np.unique(run_hashes(hashes.of(text.lower().split()), SHINGLE) >> np.uint64(1)).view(np.int64)
 
 
-def _sketches(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
+def _sketches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
     hashes = WordHashes()
-    for batch in texts:
+
+    def sketched(texts: list[bytes]) -> pa.Array:
         out = []
-        for text in values(batch):
+        for text in texts:
             found = shingles(text, hashes)
             spread = mix(found.view(np.uint64))
             out.append({"n": len(found), "a": int(spread.sum().view(np.int64)), "b": int(np.bitwise_xor.reduce(spread).view(np.int64)), "least": found[:SKETCH]})
-        yield pa.array(out, _SKETCH_ARROW)
+        return pa.array(out, _SKETCH_ARROW)
+
+    for batch in batches:
+        yield by_pieces(sketched, batch)
 
 
-def _sets(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
+def _sets(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
     hashes = WordHashes()
-    for batch in texts:
-        found = [shingles(text, hashes) for text in values(batch)]
-        yield pa.array([{"n": len(x), "least": x[:LONG_SKETCH], "tokens": x.tobytes()} for x in found], _SETS_ARROW)
+
+    def whole(texts: list[bytes]) -> pa.Array:
+        found = [shingles(text, hashes) for text in texts]
+        return pa.array([{"n": len(x), "least": x[:LONG_SKETCH], "tokens": x.tobytes()} for x in found], _SETS_ARROW)
+
+    for batch in batches:
+        yield by_pieces(whole, batch)
 
 
 class Group:

@@ -31,7 +31,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from enermart.llm.common import stored, values
+from enermart.llm.common import by_pieces, stored
 
 SEQUENCE = 2048
 PACKET = 512
@@ -91,10 +91,11 @@ def vocabulary(spark: SparkSession, path: str | None = None) -> Broadcast:
 
 
 def _tokenised(text: Column, held: Broadcast) -> Column:
-    def ids_of(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    def ids_of(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         ids = _word_ids(held.value)
-        for batch in texts:
-            yield pa.array([{"n": len(x) // np.dtype(ids.kind).itemsize, "ids": x} for x in map(ids.of, values(batch))], _IDS_ARROW)
+        width = np.dtype(ids.kind).itemsize
+        for batch in batches:
+            yield by_pieces(lambda texts: pa.array([{"n": len(x) // width, "ids": x} for x in map(ids.of, texts)], _IDS_ARROW), batch)
 
     return F.arrow_udf(ids_of, "n long, ids binary")(text)
 
@@ -134,13 +135,13 @@ def pack(docs: DataFrame, held: Broadcast, source_col: str = "source", text_col:
     placed = place(table.select("row", "stratum", "n_tokens"), sequence, packet)
     by_row = placed.groupBy("row").agg(F.sort_array(F.collect_list(F.struct("start", "length", "position"))).alias("packets"))
 
+    def pieces_of(ids: list[bytes], counts: list[int], packets: list[list[dict]]) -> pa.Array:
+        wide = [np.frombuffer(x, f"<u{len(x) // n}").astype("<u4").tobytes() for x, n in zip(ids, counts, strict=True)]
+        return pa.array([_pieces(x, where, sequence) for x, where in zip(wide, packets, strict=True)], _PIECES_ARROW)
+
     def cut(columns: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        for ids, counts, packets in columns:
-            out = []
-            for packed, n, where in zip(values(ids), values(counts), values(packets), strict=True):
-                wide = np.frombuffer(packed, f"<u{len(packed) // n}").astype("<u4").tobytes()
-                out.append(_pieces(wide, where, sequence))
-            yield pa.array(out, _PIECES_ARROW)
+        for batch in columns:
+            yield by_pieces(pieces_of, *batch)
 
     pieces = table.join(by_row, "row").select("kept", "n_tokens", F.explode(F.arrow_udf(cut, PIECES)("ids", "n_tokens", "packets")).alias("piece"))
     return pieces.select("kept.*", F.col("n_tokens").alias("doc_tokens"), "piece.*")

@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from enermart.llm.common import WordHashes, merge_spans, mix, unpack_text, values
+from enermart.llm.common import WordHashes, by_pieces, merge_spans, mix, unpack_text
 from enermart.llm.repeats import Windows, find_repeats
 
 LENGTH = 20
@@ -59,17 +59,21 @@ def _same(symbols: np.ndarray) -> np.ndarray:
     return symbols
 
 
+def _without(texts: list[bytes], spans: list[list[dict]]) -> pa.Array:
+    out = []
+    for text, found in zip(map(unpack_text, texts), spans, strict=True):
+        words, kept, at = text.split(), [], 0
+        for start, stop in merge_spans(found):
+            kept += words[at:start]
+            at = stop
+        kept += words[at:]
+        out.append({"n_removed": len(words) - len(kept), "kept": b" ".join(kept)})
+    return pa.array(out, _CUT_ARROW)
+
+
 def _cut(columns: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-    for texts, spans in columns:
-        out = []
-        for text, found in zip(map(unpack_text, values(texts)), values(spans), strict=True):
-            words, kept, at = text.split(), [], 0
-            for start, stop in merge_spans(found):
-                kept += words[at:start]
-                at = stop
-            kept += words[at:]
-            out.append({"n_removed": len(words) - len(kept), "kept": b" ".join(kept)})
-        yield pa.array(out, _CUT_ARROW)
+    for batch in columns:
+        yield by_pieces(_without, *batch)
 
 
 def remove_repeated_words(docs: DataFrame, length: int = LENGTH, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from enermart.llm.common import mix, pack_text, run_hashes, sliding, stored, text_key, unpack_text, utf8, values
+from enermart.llm.common import by_pieces, mix, pack_text, run_hashes, sliding, stored, text_key, unpack_text, utf8
 
 #: Surroundings that one task compares at once, about.
 TOGETHER = 2048
@@ -71,23 +71,31 @@ class Windows:
 
     def find_anchors(self, texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         read = self.reader()
-        for batch in texts:
+
+        def found(texts: list[bytes]) -> pa.Array:
             out = []
-            for text in values(batch):
+            for text in texts:
                 symbols = read(text)
                 names, places = self.anchors(symbols)
                 out.append({"size": len(symbols), "names": names, "places": places, "packed": pack_text(text)})
-            yield pa.array(out, _ANCHORS_ARROW)
+            return pa.array(out, _ANCHORS_ARROW)
+
+        for batch in texts:
+            yield by_pieces(found, batch)
 
     def surroundings(self, columns: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         """The symbols of all windows around each wanted anchor, with zeros beyond the text's ends."""
         read, room = self.reader(), np.zeros(self.length, self.symbol)
-        for texts, wanted in columns:
+
+        def around(texts: list[bytes], wanted: list[list[int]]) -> pa.Array:
             out = []
-            for text, places in zip(values(texts), values(wanted), strict=True):
+            for text, places in zip(texts, wanted, strict=True):
                 data, width = np.concatenate([room, read(unpack_text(text)), room]).tobytes(), room.itemsize
                 out.append([data[width * (p + self.named) : width * (p + 2 * self.length - self.margin)] for p in places])
-            yield pa.array(out, pa.list_(pa.binary()))
+            return pa.array(out, pa.list_(pa.binary()))
+
+        for batch in columns:
+            yield by_pieces(around, *batch, at_once=64)
 
     def _windows(self, places: np.ndarray, sizes: np.ndarray, around: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Hash and start of each window around each anchor, and whether it lies in the text."""
@@ -106,8 +114,8 @@ class Windows:
 
         def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             held: list[pa.RecordBatch] = []
-            for batch in batches:
-                held.append(batch)
+            for part in (b.slice(k, TOGETHER) for b in batches for k in range(0, b.num_rows, TOGETHER)):
+                held.append(part)
                 if sum(b.num_rows for b in held) >= TOGETHER:
                     table = pa.Table.from_batches(held).combine_chunks()
                     names = table["name"].to_numpy()

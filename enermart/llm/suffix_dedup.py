@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from enermart.llm.common import merge_spans, mix, unpack_text, values
+from enermart.llm.common import by_pieces, merge_spans, mix, unpack_text
 from enermart.llm.repeats import Windows, find_repeats
 
 LENGTH = 200
@@ -38,16 +38,20 @@ def _widen(symbols: np.ndarray) -> np.ndarray:
     return _VALUE_OF_BYTE[symbols]
 
 
+def _without(texts: list[bytes], spans: list[list[dict]]) -> pa.Array:
+    out = []
+    for text, found in zip(map(unpack_text, texts), spans, strict=True):
+        found, kept, at = merge_spans(found), [], 0
+        for start, stop in found:
+            kept.append(text[at:start])
+            at = stop
+        out.append({"spans": [{"start": a, "stop": b} for a, b in found], "kept": b"".join([*kept, text[at:]])})
+    return pa.array(out, _CUT_ARROW)
+
+
 def _cut(columns: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-    for texts, spans in columns:
-        out = []
-        for text, found in zip(map(unpack_text, values(texts)), values(spans), strict=True):
-            found, kept, at = merge_spans(found), [], 0
-            for start, stop in found:
-                kept.append(text[at:start])
-                at = stop
-            out.append({"spans": [{"start": a, "stop": b} for a, b in found], "kept": b"".join([*kept, text[at:]])})
-        yield pa.array(out, _CUT_ARROW)
+    for batch in columns:
+        yield by_pieces(_without, *batch)
 
 
 def remove_repeated_bytes(docs: DataFrame, length: int = LENGTH, leading: int = LEADING, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
