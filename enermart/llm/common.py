@@ -14,6 +14,8 @@ import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from enermart.session import checkpoint_dir
+
 #: Words whose hashes one Python worker remembers before it starts afresh.
 REMEMBERED_WORDS = 200_000
 
@@ -109,11 +111,7 @@ def covered(starts: np.ndarray, length: int, size: int) -> np.ndarray:
 
 def shared_folder(spark: SparkSession) -> str:
     """A new folder that driver and executors share, below the session's checkpoint folder."""
-    base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not base:
-        fs = spark._jvm.org.apache.hadoop.fs.FileSystem.get(spark._jsc.hadoopConfiguration())
-        base = f"{fs.getHomeDirectory().toString()}/.corpus-scratch"
-    return f"{base.rstrip('/')}/{uuid.uuid4().hex}"
+    return f"{checkpoint_dir(spark)}/{uuid.uuid4().hex}"
 
 
 _made: ContextVar[list[str] | None] = ContextVar("folders made by stored()", default=None)
