@@ -71,7 +71,7 @@ def title_pieces(c) -> Column:
     s = _col(c)
     pieces = F.split(s, r"(?<=[^A-Za-z])")
     return F.array_join(F.transform(pieces, lambda p: F.concat(F.upper(F.substring(p, 1, 1)),
-                                                                 F.lower(F.substring(p, 2, 1 << 20)))), "")
+                                                                 F.lower(p.substr(F.lit(2), F.length(p))))), "")
 
 
 def document_name(text) -> Column:
@@ -80,7 +80,7 @@ def document_name(text) -> Column:
     Trims, deletes line breaks, turns ``/`` into a space and ``:`` into ``-``
     and appends ``.pdf``: ``Rule 1: Gas/Electric`` gives ``Rule 1- Gas Electric.pdf``.
     """
-    s = F.regexp_replace(F.trim(_col(text)), r"[\r\n]", "")
+    s = F.regexp_replace(_col(text), r"^\s+|\s+$|[\r\n]", "")
     s = F.translate(s, "/:", " -")
     return F.concat(s, F.lit(".pdf"))
 

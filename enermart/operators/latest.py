@@ -28,7 +28,7 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str], *,
     aggs = [pick(F.struct(*[F.col(c) for c in others]), ordering).alias("_win")]
     if count_as:
         aggs.append(F.count(F.lit(1)).alias(count_as))
-    src = spread_by(df, *cluster_by, always=True) if cluster_by else df
+    src = spread_by(df, *cluster_by) if cluster_by else df
     out = src.groupBy(*keys).agg(*aggs)
     cols = [F.col(k) for k in keys] + [F.col(f"_win.{c}").alias(c) for c in others]
     if count_as:

@@ -46,7 +46,7 @@ def ice_documents(caps: DataFrame) -> DataFrame:
     """Document-level fields of settlement PDFs: symbol, sale date, commodity title, pages."""
     pages = pdf_pages(F.col("content"))
     sym = symbol_of()
-    sale = F.to_date(F.regexp_extract(file_name(), r"_(\d{4}_\d{2}_\d{2})", 1), "yyyy_MM_dd")
+    sale = F.try_to_timestamp(F.regexp_extract(file_name(), r"_(\d{4}_\d{2}_\d{2})", 1), F.lit("yyyy_MM_dd")).cast("date")
     docs = caps.select("doc_id", "source", "file_date", sym.alias("symbol"), sale.alias("sale_date"),
                        pages.alias("pages"))
     title = F.filter(all_texts(F.col("pages")),

@@ -265,14 +265,16 @@ def lmp_rolling_average(spark: SparkSession, folder: str, days: int = 7) -> Data
 def lmp_dam_rtpd_gap(spark: SparkSession, folder: str) -> DataFrame:
     """Real-time hourly mean minus day-ahead price, per node and day-ahead hour."""
     cur = current_prices(_lmp(lmp_rows(spark, folder))).filter(F.col("mw").isNotNull())
+    # Date and hour of a zone-less time don't depend on the session's time zone.
+    hour = [F.to_date("interval_start_gmt").alias("day"), F.hour("interval_start_gmt").alias("hour")]
     dam = (cur.filter(F.col("market_run_id") == "DAM")
-           .select("node", "interval_start_gmt", F.col("mw").alias("dam_mw")))
+           .select("node", *hour, "interval_start_gmt", F.col("mw").alias("dam_mw")))
     # Real-time intervals are first averaged per node and clock hour, so the
     # join matches one pre-aggregated row per day-ahead hour.
     rt = (cur.filter(F.col("market_run_id") == "RTPD")
-          .groupBy("node", F.date_trunc("hour", "interval_start_gmt").alias("interval_start_gmt"))
+          .groupBy("node", *hour)
           .agg(F.avg("mw").alias("rtpd_avg"), F.count(F.lit(1)).cast("int").alias("rtpd_intervals")))
-    return (dam.join(rt, ["node", "interval_start_gmt"])
+    return (dam.join(rt, ["node", "day", "hour"])
             .select("node", "interval_start_gmt", "dam_mw", "rtpd_avg",
                     (F.col("rtpd_avg") - F.col("dam_mw")).alias("gap"), "rtpd_intervals"))
 
@@ -287,7 +289,7 @@ def lmp_negative_price_runs(spark: SparkSession, folder: str, min_hours: int = 2
            .filter(F.col("mw").isNotNull() & (F.col("mw") < 0))
            .select("node", "interval_start_gmt", "mw"))
     w = Window.partitionBy("node").orderBy("interval_start_gmt")
-    epoch_hour = F.floor(F.unix_timestamp(F.col("interval_start_gmt").cast("timestamp")) / 3600)
+    epoch_hour = F.datediff(F.to_date("interval_start_gmt"), F.lit("1970-01-01")) * 24 + F.hour("interval_start_gmt")
     islands = neg.withColumn("island", epoch_hour - F.row_number().over(w))
     return (islands.groupBy("node", "island")
             .agg(F.min("interval_start_gmt").alias("run_start"), F.count(F.lit(1)).alias("hours"),

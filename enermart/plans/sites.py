@@ -9,6 +9,8 @@ partner and is reported by ``broken_links``.
 
 from __future__ import annotations
 
+from itertools import count
+
 from urllib.parse import unquote, urljoin
 
 import pandas as pd
@@ -103,7 +105,7 @@ def link_edges(pages: DataFrame) -> DataFrame:
     return lk.join(stored, "target").select("src", "dst").distinct()
 
 
-def reachable_pages(pages: DataFrame, max_rounds: int = 1000) -> DataFrame:
+def reachable_pages(pages: DataFrame) -> DataFrame:
     """Breadth-first search from every home page (``scheme://host/``) over stored links.
 
     Each round joins the frontier with the edges and anti-joins what was
@@ -116,8 +118,9 @@ def reachable_pages(pages: DataFrame, max_rounds: int = 1000) -> DataFrame:
     homes = pages.filter(F.col("url") == F.concat(site_root("url"), F.lit("/")))
     reached = homes.select(F.col("page_id").alias("home_page_id"), "page_id", F.lit(0).alias("hops"))
     frontier = reached
-    cut = _lineage_cutter(spark)
-    for hop in range(1, max_rounds + 1):
+    spark.sparkContext.setCheckpointDir(checkpoint_dir(spark))
+    steps = []
+    for hop in count(1):
         step = (frontier.join(edges, frontier.page_id == edges.src)
                 .select("home_page_id", F.col("dst").alias("page_id")).distinct()
                 .join(reached.select("home_page_id", "page_id"), ["home_page_id", "page_id"], "left_anti")
@@ -127,21 +130,15 @@ def reachable_pages(pages: DataFrame, max_rounds: int = 1000) -> DataFrame:
             break
         reached = reached.unionByName(step)
         if hop % 4 == 0:
-            reached = cut(reached)
+            reached = reached.checkpoint()
+        steps.append(step)
         frontier = step
-    edges.unpersist()
+    reached = reached.checkpoint()
+    for held in (edges, *steps):
+        held.unpersist()
     return reached.select("home_page_id", "page_id", F.col("hops").cast("int").alias("hops"))
 
 
-def _lineage_cutter(spark: SparkSession):
-    """``checkpoint`` into the shared checkpoint folder; without one, keep the rounds persisted."""
-    try:
-        spark.sparkContext.setCheckpointDir(checkpoint_dir(spark))
-    except RuntimeError:
-        return lambda df: df.persist()
-    return lambda df: df.checkpoint()
-
-
 def site_reachability(spark: SparkSession, folder: str) -> DataFrame:
     """Pages reachable from each site's home page, with the fewest hops."""
     return reachable_pages(site_pages(spark, folder))

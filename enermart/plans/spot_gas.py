@@ -56,7 +56,7 @@ def table_rows(reports: DataFrame) -> DataFrame:
 
 
 def _after_label(label: str) -> F.Column:
-    first = F.lower(F.trim(F.col("cells")[0]["text"]))
+    first = F.lower(F.trim(F.get(F.col("cells"), 0)["text"]))
     return F.when(first.startswith(label.lower()), F.trim(F.get(F.col("cells"), 1)["text"]))
 
 
@@ -73,9 +73,9 @@ def _month_day(raw) -> tuple[F.Column, F.Column]:
 
 def report_headers(rows: DataFrame) -> DataFrame:
     """Header of every report from its rows: units, national price, raw and parsed trade and flow dates."""
-    title = F.when(F.col("cells")[0]["cls"] == "TITLE_1", F.col("cells")[0]["text"])
-    national = F.when(F.upper(F.col("cells")[0]["text"]).contains("NATIONAL AVERAGE PRICE"),
-                      F.col("cells")[0]["text"])
+    title = F.when(F.get(F.col("cells"), 0)["cls"] == "TITLE_1", F.get(F.col("cells"), 0)["text"])
+    national = F.when(F.upper(F.get(F.col("cells"), 0)["text"]).contains("NATIONAL AVERAGE PRICE"),
+                      F.get(F.col("cells"), 0)["text"])
     heads = (rows.groupBy(*DOC)
              .agg(F.min_by(title, F.when(title.isNotNull(), F.col("row"))).alias("title"),
                   F.min_by(national, F.when(national.isNotNull(), F.col("row"))).alias("national"),
@@ -105,7 +105,7 @@ def report_headers(rows: DataFrame) -> DataFrame:
 def hub_rows(rows: DataFrame) -> DataFrame:
     """Typed hub quotes: data rows after the first region heading, seven cells, no average rows."""
     w = Window.partitionBy("doc_id").orderBy("row").rowsBetween(Window.unboundedPreceding, 0)
-    region_text = F.when(F.col("row_class") == "UNDERLINE", F.rtrim(F.col("cells")[0]["text"]))
+    region_text = F.when(F.col("row_class") == "UNDERLINE", F.rtrim(F.get(F.col("cells"), 0)["text"]))
     names = F.when(F.col("row_class") == "COLUMNHEAD", F.transform("cells", lambda c: F.trim(c["text"])))
     filled = (rows.withColumn("region", F.last(region_text, ignorenulls=True).over(w))
               .withColumn("names", F.last(names, ignorenulls=True).over(w))
@@ -117,7 +117,7 @@ def hub_rows(rows: DataFrame) -> DataFrame:
     order = Window.partitionBy("doc_id").orderBy("row")
     return data.select(
         *DOC, F.row_number().over(order).cast("int").alias("pos"), "region",
-        F.rtrim(F.col("cells")[0]["text"]).alias("hub_id"),
+        F.rtrim(F.get(F.col("cells"), 0)["text"]).alias("hub_id"),
         F.rtrim(F.col("cells")[1]["text"]).alias("hub"),
         clean_number(F.col("cells")[2]["text"]).alias("midpoint"),
         clean_number(F.get(F.col("cells"), vol_idx)["text"]).alias("volume"))
@@ -207,7 +207,9 @@ def gas_weekend_flows(spark: SparkSession, folder: str) -> DataFrame:
 
 def flow_slots(headers: DataFrame) -> DataFrame:
     """Flow slot of every report and whether the slot is a holiday (the next slot repeats its flow date)."""
-    w = Window.partitionBy("source", "flow_date").orderBy("file_date")
+    # A report without a readable flow date repeats no other report and gets no slot.
+    unread = F.when(F.col("flow_date").isNull(), F.col("doc_id"))
+    w = Window.partitionBy("source", "flow_date", unread).orderBy("file_date")
     slotted = headers.select("doc_id", "source", "file_date", "trade_date", "flow_date") \
         .withColumn("slot_date", F.when(F.row_number().over(w) == 1, F.col("flow_date"))
                     .otherwise(bd_offset("file_date", 1)))
@@ -247,14 +249,17 @@ def gas_daily(docs: DataFrame) -> DataFrame:
     """The gas daily table: hub and national rows under their slot date, weekend copies included.
 
     Report Date and Flow Start Date carry the slot date, so a holiday repeat
-    loads under the next business day.  A slot whose next slot has not
-    arrived yet is pending and gives no rows.
+    loads under the next business day.  A source's newest slot is pending and
+    gives no rows until the next report tells whether it is a holiday; an
+    earlier slot whose next report never came loads with ``holiday`` null.
     """
     reports = gas_reports(docs)
     rows = table_rows(reports)
     headers = report_headers(rows)
     quotes = hub_rows(rows)
-    slots = flow_slots(headers).filter(F.col("holiday").isNotNull())
+    newest = F.max("slot_date").over(Window.partitionBy("source"))
+    slots = (flow_slots(headers).withColumn("newest", newest)
+             .filter(F.col("holiday").isNotNull() | (F.col("slot_date") < F.col("newest"))))
     cols = ["doc_id", "hub", "volume", "midpoint", "region", "hub_id"]
     allrows = quotes.select(*cols).unionByName(national_rows(headers, quotes).select(*cols))
     loaded = allrows.join(slots.select("doc_id", "source", "file_date", "trade_date", "slot_date", "holiday"),

@@ -35,11 +35,14 @@ def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder the cluster names in ``spark.checkpoint.dir``.
 
     Jobs that cut lineage or keep streaming state write below it, so that a
-    lost executor never takes state with it.
+    lost executor never takes state with it.  Where it is not set, a folder in
+    the home directory of the session's default file system serves, which all
+    executors of a cluster share too.
     """
     value = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not value:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
+        fs = spark._jvm.org.apache.hadoop.fs.FileSystem.get(spark._jsc.hadoopConfiguration())
+        value = f"{fs.getHomeDirectory().toString()}/.enermart"
     return value.rstrip("/")
 
 

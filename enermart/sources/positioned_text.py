@@ -13,8 +13,6 @@ from pyspark.sql import functions as F
 
 PDF_XML_SCHEMA = ("page array<struct<_number:int, text:array<struct<_top:int, _left:int, _font:string, "
                   "_VALUE:string, b:string, i:string>>>>")
-# Fragments per page are numbered below this bound to give one document-wide order.
-_PAGE_STRIDE = 1 << 20
 
 
 def pdf_pages(content: Column) -> Column:
@@ -45,6 +43,6 @@ def fragments(docs: DataFrame, keep: list[str]) -> DataFrame:
              .filter(F.col("t").isNotNull()))
     return texts.select(
         *keep, "page",
-        (F.col("page_idx").cast("long") * _PAGE_STRIDE + F.col("t_idx")).alias("pos"),
+        F.struct("page_idx", "t_idx").alias("pos"),
         F.col("t._top").alias("top"), F.col("t._font").alias("font"),
         _fragment(F.col("t")).alias("text"))

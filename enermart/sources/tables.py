@@ -20,26 +20,15 @@ def market_docs(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, MARKET_DOCS)
 
 
-def spread_by(df: DataFrame, *keys: str, always: bool = False) -> DataFrame:
-    """Spread rows over enough tasks, hash-partitioned by ``keys``, before CPU-heavy work on them.
-
-    A scan gives one task per file split.  On a large table the splits far
-    outnumber the cores and the rows are returned as they are (or, with
-    ``always``, hash-partitioned by ``keys`` as usual): a shuffle of raw
-    content would only add I/O.  When the input has fewer partitions than the
-    session's parallelism (a few files with a single row group each), the rows
-    are hash-partitioned by ``keys`` into ``spark.sql.shuffle.partitions``
-    partitions.  The count is explicit, so adaptive execution keeps it instead
-    of merging the (byte-wise small, but CPU-heavy) partitions into one task;
-    a following aggregate or window on ``keys`` reuses the partitioning
-    without another exchange.  ``df`` is meant to be a scan with filters and
-    projections: counting its partitions only plans the query, whereas on a
-    plan that already shuffles, adaptive execution would run those stages.
+def spread_by(df: DataFrame, *keys: str) -> DataFrame:
+    """Spread rows by ``keys`` over ``spark.sql.shuffle.partitions`` tasks before CPU-heavy work on them.
+
+    Decoding costs far more than moving the raw rows.  The count is explicit, so
+    adaptive execution keeps it instead of merging partitions that are small in
+    bytes but slow to decode, and a following aggregate or window on ``keys``
+    reuses the partitioning.  The plan is the same for every size of input.
     """
-    spark = df.sparkSession
-    if df.rdd.getNumPartitions() >= spark.sparkContext.defaultParallelism:
-        return df.repartition(*keys) if always else df
-    return df.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), *keys)
+    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
 
 
 def lmp_rows(spark: SparkSession, folder: str) -> DataFrame:

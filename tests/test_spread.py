@@ -1,4 +1,4 @@
-"""Spreading narrow inputs over the cores before CPU-heavy work, and leaving wide ones alone."""
+"""Spreading inputs over the cores before CPU-heavy work."""
 
 from __future__ import annotations
 
@@ -21,10 +21,9 @@ def test_narrow_input_is_hash_partitioned_into_a_fixed_count(spark, tmp_path):
     assert sorted(r["id"] for r in spread.collect()) == list(range(1000))
 
 
-def test_wide_input_is_left_as_scanned(spark, tmp_path):
+def test_wide_input_gets_the_same_plan(spark, tmp_path):
     path = os.path.join(tmp_path, "many_files")
     parts = spark.sparkContext.defaultParallelism * 2
     spark.range(0, 1000, numPartitions=parts).selectExpr("id", "id % 7 AS k").write.parquet(path)
-    wide = spark.read.parquet(path)
-    assert wide.rdd.getNumPartitions() >= spark.sparkContext.defaultParallelism
-    assert spread_by(wide, "k") is wide
+    spread = spread_by(spark.read.parquet(path), "k")
+    assert spread.rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
