@@ -19,6 +19,9 @@ from enermart.session import checkpoint_dir
 #: Words whose hashes one Python worker remembers before it starts afresh.
 REMEMBERED_WORDS = 200_000
 
+#: Rows that Spark hands to a Python worker at once while ``stored`` writes; whole texts make large rows.
+BATCH_ROWS = 500
+
 _MIX_A = np.uint64(0x9E3779B97F4A7C15)
 _MIX_B = np.uint64(0xBF58476D1CE4E5B9)
 
@@ -122,7 +125,13 @@ def stored(df: DataFrame) -> DataFrame:
     folder = shared_folder(df.sparkSession)
     if (made := _made.get()) is not None:
         made.append(folder)
-    df.write.parquet(folder, compression="zstd")
+    conf, rows = df.sparkSession.conf, "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = conf.get(rows)
+    conf.set(rows, BATCH_ROWS)
+    try:
+        df.write.parquet(folder, compression="zstd")
+    finally:
+        conf.set(rows, before)
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 

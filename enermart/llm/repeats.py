@@ -165,7 +165,7 @@ def find_repeats(docs: DataFrame, windows: Windows, keep_first: bool, by_range:
     whole = F.coalesce(F.col(id_col).cast("long"), F.lit(-(1 << 63))) if keep_first else F.lit(0).cast("long")
     rest = F.struct(F.lit(0).alias("_"), *[c for c in docs.columns if c != text_col])
     texts = stored(docs.select(F.monotonically_increasing_id().alias("row"), whole.alias("id"), text_key(text_col).alias("key"), rest.alias("doc"), found.alias("found")).select("row", "id", "key", "doc", "found.*"))
-    bodies = texts.select("row", "packed")  # read by two joins in one way, so that the texts are shuffled once
+    bodies = texts.select("row", "packed")
     leads = texts.groupBy("key").agg(F.min(F.struct("id", "row")).alias("lead"), F.count("*").alias("copies"))
     status = texts.select("row", "key").join(leads, "key").select("row", (F.col("row") == F.col("lead.row")).alias("leads"), "copies")
     anchors = texts.select("row", "id", "size", "names", "places").join(status.where("leads").select("row"), "row").select("row", "id", "size", F.explode(F.arrays_zip("names", "places")).alias("a"))
@@ -184,7 +184,7 @@ def find_repeats(docs: DataFrame, windows: Windows, keep_first: bool, by_range:
     common = shared.where(F.col("n") > COMMON)
     if not common.isEmpty():
         spans = spans.union(_common_repeats(stored(surroundings(common)), windows, keep_first))
-    by_row = spans.groupBy("row").agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
+    by_row = stored(spans.groupBy("row").agg(F.collect_list(F.struct("start", "stop")).alias("spans")))
     entire = (F.col("size") >= windows.length) & ((F.col("copies") > 1) & ~(F.col("leads") & F.lit(keep_first)))
     all_of_it = F.array(F.struct(F.lit(0).alias("start"), F.col("size").alias("stop")))
     none = F.array().cast("array<struct<start: int, stop: int>>")
