@@ -197,5 +197,5 @@ def _common_repeats(around: DataFrame, windows: Windows, keep_first: bool) -> Da
     listed = F.arrow_udf(windows.list_windows, "array<struct<start: int, window: long>>")("place", "size", "around")
     each = around.select("id", "row", F.explode(listed).alias("w")).select("row", "w.start", "w.window", F.struct("id", "row", "w.start").alias("at"))
     known = each.groupBy("window").agg(F.min("at").alias("first"), F.max("at").alias("last")).where("first != last")
-    repeated = each.join(known, "window")
+    repeated = each.join(known.hint("merge"), "window")  # file sizes say little about the number of windows
     return (repeated.where("at != first") if keep_first else repeated).select("row", "start", (F.col("start") + windows.length).alias("stop")).distinct()
