@@ -14,10 +14,11 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from enermart.llm.common import by_pieces, mix, pack_text, run_hashes, sliding, stored, text_key, unpack_text, utf8
@@ -29,7 +30,6 @@ COMMON = 32_768
 
 _ANCHORS = "size int, names array<long>, places array<int>, packed binary"
 _ANCHORS_ARROW = pa.struct([("size", pa.int32()), ("names", pa.list_(pa.int64())), ("places", pa.list_(pa.int32())), ("packed", pa.binary())])
-_WINDOWS_ARROW = pa.list_(pa.struct([("start", pa.int32()), ("window", pa.int64())]))
 _SPAN = "row long, start int, stop int"
 _SPAN_ARROW = pa.schema([("row", pa.int64()), ("start", pa.int32()), ("stop", pa.int32())])
 
@@ -104,11 +104,6 @@ class Windows:
         starts = places[:, None].astype(np.int64) - self.before + np.arange(found.shape[1])
         return found, starts, (starts >= 0) & (starts <= sizes[:, None] - self.length)
 
-    def list_windows(self, columns: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        for places, sizes, around in columns:
-            found, starts, inside = self._windows(places.to_numpy(), sizes.to_numpy(), around.to_pylist())
-            yield pa.array([[{"start": s, "window": w} for s, w in zip(a[k].tolist(), b[k].view(np.int64).tolist(), strict=True)] for a, b, k in zip(starts, found, inside, strict=True)], _WINDOWS_ARROW)
-
     def comparer(self, keep_first: bool) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
         """Makes a function from surroundings sorted by name to the spans of repeated windows."""
 
@@ -192,10 +187,30 @@ def find_repeats(docs: DataFrame, windows: Windows, keep_first: bool, by_range:
     return bodies.join(judged, "row").drop("row")
 
 
-def _common_repeats(around: DataFrame, windows: Windows, keep_first: bool) -> DataFrame:
-    """The same comparison for names that too many places share: every window is a row, counted before it is shuffled."""
-    listed = F.arrow_udf(windows.list_windows, "array<struct<start: int, window: long>>")("place", "size", "around")
-    each = around.select("id", "row", F.explode(listed).alias("w")).select("row", "w.start", "w.window", F.struct("id", "row", "w.start").alias("at"))
-    known = each.groupBy("window").agg(F.min("at").alias("first"), F.max("at").alias("last")).where("first != last")
-    repeated = each.join(known.hint("merge"), "window")  # file sizes say little about the number of windows
-    return (repeated.where("at != first") if keep_first else repeated).select("row", "start", (F.col("start") + windows.length).alias("stop")).distinct()
+def _common_repeats(places: DataFrame, windows: Windows, keep_first: bool) -> DataFrame:
+    """The same comparison for names that too many places share, with ranges of windows in place of single ones.
+
+    A range's windows all hold its core and lie in its whole.  Equal wholes are repeats of each other, so one place
+    stands for them from there on.  It is compared further, by halves of the range, only while a different whole has the same core.
+    """
+    width, before = np.dtype(windows.symbol).itemsize, windows.before
+
+    def content(begin: Column, end: Column) -> Column:
+        """The symbols from ``begin`` to ``end`` of the surroundings, and how many of them lie outside the text."""
+        outside = [F.greatest(F.lit(0), before - F.col("place") - begin), F.greatest(F.lit(0), F.col("place") + end - before - F.col("size"))]
+        return F.xxhash64("name", "low", "high", *outside, F.substring("around", begin * width + 1, (end - begin) * width))
+
+    low, high, at = F.col("low"), F.col("high"), F.struct("id", "row", "place")
+    middle = F.expr("(low + high) div 2").cast("int")
+    halves = F.explode(F.array(F.struct(low.alias("low"), middle.alias("high")), F.struct((middle + 1).alias("low"), high.alias("high"))))
+    start, stop = F.greatest(F.lit(0), F.col("place") - before + low), F.least("size", F.col("place") - before + high + windows.length)
+    ranges, spans = places.withColumn("low", F.lit(0)).withColumn("high", F.lit(before - windows.margin)), []
+    while not ranges.isEmpty():
+        ranges = ranges.withColumn("core", content(high, low + windows.length)).withColumn("whole", content(low, high + windows.length))
+        wholes = stored(ranges.groupBy("core", "whole").agg(F.min(at).alias("lead"), F.count("*").alias("n")))
+        equal = ranges.drop("around", "core").join(wholes.where("n > 1").select("whole", "lead"), "whole")
+        spans.append((equal.where(at != F.col("lead")) if keep_first else equal).select("row", start.alias("start"), stop.alias("stop")))
+        differ = wholes.groupBy("core").agg(F.count("*").alias("wholes")).where("wholes > 1")
+        leads = wholes.join(differ, "core").select("whole", "lead.row", "lead.place")
+        ranges = stored(ranges.join(leads, ["whole", "row", "place"]).select(*places.columns, halves.alias("half")).select(*places.columns, "half.*"))
+    return reduce(DataFrame.union, spans).where(F.col("stop") - F.col("start") >= windows.length)
