@@ -29,6 +29,8 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
+from enermart.sources.pieces import in_pieces
+
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 RAW_TEXT = frozenset(("script", "style"))
 # Start tag -> open elements it closes implicitly, and the elements that stop the search.
@@ -129,25 +131,15 @@ def parse_nodes(html: str | None) -> list[list]:
     return builder.finish()
 
 
-def _decode_batches(batches: Iterator[pa.RecordBatch], keys: Sequence[str], html_col: str,
-                    schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+def _elements(batches: Iterator[pa.RecordBatch], keys: Sequence[str], html_col: str) -> Iterator[tuple]:
     for batch in batches:
-        columns = {name: batch.column(name).to_pylist() for name in (*keys, html_col)}
-        out = {f.name: [] for f in schema}
-        for i, html in enumerate(columns[html_col]):
+        for i, html in enumerate(batch.column(html_col)):
+            html = html.as_py()
             if isinstance(html, (bytes, bytearray)):
                 html = bytes(html).decode("utf-8", errors="replace")
-            for node in parse_nodes(html):
-                for k in keys:
-                    out[k].append(columns[k][i])
-                out["pos"].append(node[0])
-                out["end_pos"].append(node[1])
-                out["parent_pos"].append(node[2])
-                out["row_pos"].append(node[3])
-                out["tag"].append(node[4])
-                out["attrs"].append(list(node[5].items()))
-                out["text"].append(node[7])
-        yield pa.RecordBatch.from_pydict(out, schema=schema)
+            key = [batch.column(k)[i].as_py() for k in keys]
+            for pos, end_pos, parent_pos, row_pos, tag, attrs, _, text in parse_nodes(html):
+                yield (*key, pos, end_pos, parent_pos, row_pos, tag, list(attrs.items()), text)
 
 
 def html_nodes(df: DataFrame, keys: Sequence[str], html_col: str, *, partition_by: str | None = None,
@@ -174,7 +166,7 @@ def html_nodes(df: DataFrame, keys: Sequence[str], html_col: str, *, partition_b
     src = df.select(*keys, html_col)
 
     def decode(batches):
-        return _decode_batches(batches, keys, html_col, arrow_schema)
+        return in_pieces(_elements(batches, keys, html_col), arrow_schema)
 
     out = src.mapInArrow(decode, out_schema)
     if partition_by:

@@ -1,7 +1,7 @@
 """Decoder for downloaded price archives: ZIP files holding one CSV member per market and price type.
 
 ``zip_lines`` expands every archive on the executors (``zipfile`` inside
-``mapInArrow``, one Arrow batch of archives at a time) into one row per CSV
+``mapInArrow``, output in pieces of limited size) into one row per CSV
 line; ``lmp_archive_rows`` then types the lines with Spark expressions,
 locating columns by header name, into the rows of the ``lmp_rows`` table.
 Archives come from ``spark.read.format("binaryFile")`` or any table with a
@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from enermart.sources.pieces import in_pieces
 from enermart.sources.settle_csv import cell, csv_cells
 
 # Header names of the archive columns, as published, and the table columns they fill.
@@ -27,29 +28,22 @@ LMP_COLUMNS = [("INTERVALSTARTTIME_GMT", "interval_start_gmt"), ("INTERVALENDTIM
                ("NODE", "node"), ("MARKET_RUN_ID", "market_run_id"), ("LMP_TYPE", "lmp_type"), ("MW", "mw")]
 
 
-def _expand(batches: Iterator[pa.RecordBatch], keys: Sequence[str], content: str,
-            schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+def _lines(batches: Iterator[pa.RecordBatch], keys: Sequence[str], content: str) -> Iterator[tuple]:
     for batch in batches:
-        cols = {k: batch.column(k).to_pylist() for k in (*keys, content)}
-        out = {f.name: [] for f in schema}
-        for i, blob in enumerate(cols[content]):
-            if blob is None:
+        for i, blob in enumerate(batch.column(content)):
+            if not blob.is_valid:
                 continue
             try:
-                archive = zipfile.ZipFile(io.BytesIO(bytes(blob)))
+                archive = zipfile.ZipFile(io.BytesIO(blob.as_py()))
             except zipfile.BadZipFile:
                 continue
+            key = [batch.column(k)[i].as_py() for k in keys]
             for info in archive.infolist():
                 if info.is_dir() or not info.filename.lower().endswith(".csv"):
                     continue
-                text = archive.read(info).decode("utf-8", errors="replace")
-                for n, line in enumerate(text.splitlines()):
-                    for k in keys:
-                        out[k].append(cols[k][i])
-                    out["member"].append(info.filename)
-                    out["line_no"].append(n)
-                    out["line"].append(line)
-        yield pa.RecordBatch.from_pydict(out, schema=schema)
+                with io.TextIOWrapper(archive.open(info), encoding="utf-8", errors="replace") as member:
+                    for n, line in enumerate(member):
+                        yield (*key, info.filename, n, line.rstrip("\n"))
 
 
 def zip_lines(archives: DataFrame, keys: Sequence[str], content: str = "content") -> DataFrame:
@@ -63,7 +57,7 @@ def zip_lines(archives: DataFrame, keys: Sequence[str], content: str = "content"
                        pa.field("member", pa.string()), pa.field("line_no", pa.int32()), pa.field("line", pa.string())])
 
     def expand(batches):
-        return _expand(batches, keys, content, arrow)
+        return in_pieces(_lines(batches, keys, content), arrow)
 
     return archives.select(*keys, content).mapInArrow(expand, out_schema)
 
