@@ -42,12 +42,16 @@ def _captures(docs: DataFrame, feed: str, *keys: str) -> DataFrame:
     return spread_by(caps, *(keys or ("doc_id",)))
 
 
+def file_sale_date() -> F.Column:
+    """Sale date of an ``<SYM>_<yyyy_MM_dd>.xml`` file name."""
+    return F.try_to_timestamp(F.regexp_extract(file_name(), r"_(\d{4}_\d{2}_\d{2})", 1), F.lit("yyyy_MM_dd")).cast("date")
+
+
 def ice_documents(caps: DataFrame) -> DataFrame:
     """Document-level fields of settlement PDFs: symbol, sale date, commodity title, pages."""
     pages = pdf_pages(F.col("content"))
     sym = symbol_of()
-    sale = F.try_to_timestamp(F.regexp_extract(file_name(), r"_(\d{4}_\d{2}_\d{2})", 1), F.lit("yyyy_MM_dd")).cast("date")
-    docs = caps.select("doc_id", "source", "file_date", sym.alias("symbol"), sale.alias("sale_date"),
+    docs = caps.select("doc_id", "source", "file_date", sym.alias("symbol"), file_sale_date().alias("sale_date"),
                        pages.alias("pages"))
     title = F.filter(all_texts(F.col("pages")),
                      lambda t: F.startswith(t["text"], F.concat(F.col("symbol"), F.lit("-")))
@@ -121,6 +125,11 @@ def nodal_groups(caps: DataFrame) -> DataFrame:
             .select(*keep, "top", F.transform("cells", lambda c: c["text"]).alias("cells")))
 
 
+def nodal_sale_dates(docs: DataFrame) -> DataFrame:
+    """Sale date of every nodal capture that lists contracts."""
+    return nodal_groups(_captures(docs, "nodal_xml")).select("doc_id", "sale_date").distinct()
+
+
 def nodal_rejected_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Fragment groups of every nodal capture dropped because their size is not a multiple of nine."""
     groups = nodal_groups(_captures(market_docs(spark, folder), "nodal_xml"))

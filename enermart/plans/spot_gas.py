@@ -245,21 +245,34 @@ def gas_monthly_hub_index(spark: SparkSession, folder: str) -> DataFrame:
     return monthly_hub_index(report_headers(rows), hub_rows(rows))
 
 
-def gas_daily(docs: DataFrame) -> DataFrame:
+def report_dates(docs: DataFrame) -> DataFrame:
+    """Trade and flow date of every gas spot capture."""
+    caps = docs.filter(F.col("feed") == "gas_spot_html").select(*DOC, "content")
+    return report_headers(table_rows(caps)).select("doc_id", "trade_date", "flow_date")
+
+
+def loaded_slots(headers: DataFrame) -> DataFrame:
+    """The slots that load: all but a source's newest one, unless it is known whether that is a holiday."""
+    newest = F.max("slot_date").over(Window.partitionBy("source"))
+    return (flow_slots(headers).withColumn("newest", newest)
+            .filter(F.col("holiday").isNotNull() | (F.col("slot_date") < F.col("newest"))).drop("newest"))
+
+
+def gas_daily(docs: DataFrame, slots: DataFrame | None = None) -> DataFrame:
     """The gas daily table: hub and national rows under their slot date, weekend copies included.
 
     Report Date and Flow Start Date carry the slot date, so a holiday repeat
     loads under the next business day.  A source's newest slot is pending and
     gives no rows until the next report tells whether it is a holiday; an
     earlier slot whose next report never came loads with ``holiday`` null.
+    A slot depends on a source's other reports, so ``slots`` (as from
+    :func:`loaded_slots`) must be given where ``docs`` holds only some of them.
     """
     reports = gas_reports(docs)
     rows = table_rows(reports)
     headers = report_headers(rows)
     quotes = hub_rows(rows)
-    newest = F.max("slot_date").over(Window.partitionBy("source"))
-    slots = (flow_slots(headers).withColumn("newest", newest)
-             .filter(F.col("holiday").isNotNull() | (F.col("slot_date") < F.col("newest"))))
+    slots = loaded_slots(headers) if slots is None else slots
     cols = ["doc_id", "hub", "volume", "midpoint", "region", "hub_id"]
     allrows = quotes.select(*cols).unionByName(national_rows(headers, quotes).select(*cols))
     loaded = allrows.join(slots.select("doc_id", "source", "file_date", "trade_date", "slot_date", "holiday"),

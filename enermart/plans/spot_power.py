@@ -70,6 +70,11 @@ def report_labels(nodes: DataFrame) -> DataFrame:
         F.transform(texts("names"), F.trim).alias("names"))
 
 
+def delivery_dates(docs: DataFrame) -> DataFrame:
+    """Delivery date of every power spot capture."""
+    return report_labels(power_nodes(docs)).select("doc_id", "delivery_date")
+
+
 def texts(items) -> F.Column:
     """Texts of an array of (pos, text) structs."""
     return F.transform(items, lambda x: x["text"])

@@ -3,24 +3,29 @@
 ``run_capture_dedupe`` keeps, per path, the earliest capture seen so far in a
 table partitioned by feed and file date; ``run_late_restatement`` logs, for
 every capture, the days it affects (its own day and the business days on
-either side) and rewrites those days of the loaded tables; ``run_load_tables``
-archives every capture and rebuilds the affected days of each table from the
-archive.  All are ``foreachBatch`` merges with checkpoints, so a restart after
+either side) and has the loaded tables restated; ``run_load_tables`` archives
+every capture and rebuilds, from the archive, each table's days whose rows
+depend on the new captures, however far those days are from the file date.  All are ``foreachBatch`` merges with checkpoints, so a restart after
 a stop neither loses nor repeats rows, whatever the arrival order.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+import uuid
 from collections.abc import Callable
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from enermart.functions.dates import bd_offset
 from enermart.operators.latest import latest_per_key
-from enermart.plans.captures import file_name
-from enermart.sources.tables import MARKET_DOCS, market_docs
-from enermart.streaming.merge import merge_into_partitions, path_exists, run_folder, stream_table
+from enermart.plans import exchange, spot_gas, spot_power
+from enermart.plans.futures import gas_futures
+from enermart.plans.settlements import basis_swaps, nodal_gas_prices
+from enermart.sources.tables import MARKET_DOCS, market_docs, store_by_day
+from enermart.streaming.merge import merge_into_partitions, path_exists, remove_own, run_folder, stream_table
 
 DAY_PARTS = ["feed", "file_date"]
 
@@ -84,84 +89,173 @@ def stream_late_restatement(spark: SparkSession, folder: str) -> DataFrame:
 
 # --- loading tables from a stream of captures ------------------------------------
 
+def report_days(docs: DataFrame) -> DataFrame:
+    """The dates that captures are loaded by, where these are not the file date: one row per dated capture."""
+    none = F.lit(None).cast("date")
+    gas = spot_gas.report_dates(docs).select("doc_id", none.alias("report_day"), "trade_date", "flow_date")
+    power = spot_power.delivery_dates(docs).select("doc_id", F.col("delivery_date").alias("report_day"))
+    nodal = exchange.nodal_sale_dates(docs).select("doc_id", F.col("sale_date").alias("report_day"))
+    ice = docs.filter(F.col("feed") == "ice_xml").select("doc_id", exchange.file_sale_date().alias("report_day"))
+    return gas.unionByName(power.unionByName(nodal).unionByName(ice), allowMissingColumns=True)
+
+
 def archive_captures(batch: DataFrame, archive: str, staging: str) -> None:
-    """Keep the earliest capture of every path, content included, partitioned by feed and file date."""
+    """Keep every capture with its content and report days, partitioned by feed and file date.
+
+    Repeated captures of a path stay, since the tables differ in which one they load.
+    """
     docs = batch.select("doc_id", "source", "feed", "file_date", "captured_at", "path", "content")
-    merge_into_partitions(docs, archive, DAY_PARTS, _first_per_path, staging)
+    merge_into_partitions(docs.join(report_days(docs), "doc_id", "left"), archive, DAY_PARTS,
+                          lambda d: d.dropDuplicates(["doc_id"]), staging)
+
+
+def near_days(captures: DataFrame, *feeds: str) -> DataFrame:
+    """Days of a table whose rows depend on files at most one business day away, which is up to three days."""
+    used = captures.filter(F.col("feed").isin(*feeds)) if feeds else captures
+    return used.select("doc_id", F.explode(F.sequence(F.date_sub("file_date", 3), F.date_add("file_date", 3)))
+                       .alias("day"))
+
+
+def exchange_days(captures: DataFrame) -> DataFrame:
+    kept = _first_per_path(captures.filter(F.col("feed") == "ice_xml"))
+    return kept.select("doc_id", F.col("report_day").alias("day"))
+
+
+def nodal_days(captures: DataFrame) -> DataFrame:
+    kept = latest_per_key(captures.filter(F.col("feed") == "nodal_xml"), ["source", "file_date"],
+                          ["captured_at", "doc_id"], earliest=True)
+    return kept.select("doc_id", F.col("report_day").alias("day"))
+
+
+def power_days(captures: DataFrame) -> DataFrame:
+    dated = captures.filter((F.col("feed") == "power_spot_html") & F.col("report_day").isNotNull())
+    return (latest_per_key(dated, ["source", "report_day"], ["captured_at", "doc_id"])
+            .select("doc_id", F.col("report_day").alias("day")))
+
+
+def gas_days(captures: DataFrame) -> DataFrame:
+    reports = latest_per_key(captures.filter(F.col("feed") == "gas_spot_html"), ["source", "file_date"],
+                             ["captured_at", "doc_id"])
+    return spot_gas.loaded_slots(reports).withColumn("day", F.col("slot_date"))
+
 
+class LoadedTable(NamedTuple):
+    """A table loaded from captures.
 
-def rebuild_days(spark: SparkSession, archive: str, days: DataFrame, tables: dict[str, tuple],
-                 root: str, staging: str) -> None:
-    """Rebuild the touched days of every table from the archive and replace those day partitions.
+    ``days`` turns archived captures (without content) into rows of
+    ``doc_id``, ``day`` and whatever else that day's rows depend on.  A day is
+    rebuilt when these rows change, from the captures they name.
+    """
+
+    build: Callable[..., DataFrame]
+    day_column: str
+    days: Callable[[DataFrame], DataFrame] = near_days
+    #: Whether ``build`` takes the rows of ``days`` after the captures.
+    takes_days: bool = False
+
+
+def _among(column: str, days: list[dt.date | None]) -> F.Column:
+    found = F.col(column).isin([d for d in days if d is not None])
+    return F.coalesce(found, F.lit(None in days))
+
+
+def _distinct_days(df: DataFrame, column: str) -> list[dt.date | None]:
+    """Distinct days of a column; their number is bounded by the calendar."""
+    return [r[0] for r in df.select(column).distinct().collect()]
+
+
+def replace_days(rows: DataFrame, days: list[dt.date | None], target: str, day_column: str, staging: str) -> None:
+    """Replace ``days`` of the table at ``target`` by the rows that ``rows`` has for them.
 
-    ``tables`` maps a table name to ``(builder, day_column)``; a builder turns
-    captures into table rows.  Captures from a few days either side are read
-    because a day's rows depend on the neighbouring business days' files.
+    A day that has lost all its rows is replaced by one row that holds only
+    the day; :func:`loaded_table` leaves such rows out.
     """
-    bounds = days.agg(F.min("day").alias("lo"), F.max("day").alias("hi")).first()
-    if bounds is None or bounds["lo"] is None:
-        return
-    lo, hi = bounds["lo"], bounds["hi"]
-    touched = days.select(F.col("day")).distinct()
-    # Only the week either side of each touched day is read: a file that
-    # arrives months late does not pull in every day between it and today.
-    # The range prunes archive partitions statically; the semi-join keeps
-    # the exact days (a handful per batch, so it is planned as a broadcast).
-    near = touched.select(F.explode(F.sequence(F.date_sub("day", 7), F.date_add("day", 7))).alias("file_date")) \
-        .distinct()
-    docs = (spark.read.parquet(archive)
-            .filter((F.col("file_date") >= F.date_sub(F.lit(lo), 7)) & (F.col("file_date") <= F.date_add(F.lit(hi), 7)))
-            .join(near, "file_date", "left_semi"))
-    for name, (builder, day_col) in tables.items():
-        rows = builder(docs).join(touched.withColumnRenamed("day", day_col), day_col, "left_semi")
-        target = f"{root}/{name}"
-        stage = f"{staging}/{name}"
-        rows.write.mode("overwrite").parquet(stage)
-        (spark.read.parquet(stage).repartition(day_col)
-            .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-            .partitionBy(day_col).parquet(target))
-
-
-def default_tables() -> dict[str, tuple]:
-    from enermart.plans.exchange import exchange_settlements, nodal_futures
-    from enermart.plans.futures import gas_futures
-    from enermart.plans.settlements import basis_swaps, nodal_gas_prices
-    from enermart.plans.spot_gas import gas_daily
-    from enermart.plans.spot_power import megawatt_daily
+    spark = rows.sparkSession
+    stage = f"{staging}/{uuid.uuid4().hex}"
+    rows.filter(_among(day_column, days)).write.parquet(stage)
+    built = spark.read.parquet(stage)
+    full = _distinct_days(built, day_column)
+    stored = _distinct_days(spark.read.parquet(target), day_column) if path_exists(spark, target) else []
+    emptied = (set(days) & set(stored)) - set(full)
+    if emptied:
+        only_days = spark.createDataFrame([(d,) for d in emptied], f"{day_column} date")
+        built = built.unionByName(only_days, allowMissingColumns=True)
+    if full or emptied:
+        store_by_day(built, target, day_column)
+    remove_own(spark, stage)
+
+
+def loaded_table(spark: SparkSession, root: str, name: str, day_column: str) -> DataFrame:
+    """A table as the streams have loaded it."""
+    stored = spark.read.parquet(f"{root}/{name}")
+    return stored.dropna("all", subset=[c for c in stored.columns if c != day_column])
+
+
+def rebuild_days(arrived: DataFrame, archive: str, tables: dict[str, tuple], root: str, staging: str) -> None:
+    """Rebuild from the archive every day whose rows depend on the captures that ``arrived``.
+
+    Which days these are follows from comparing the archive with and without
+    the new captures, so a batch that is replayed rebuilds the same days.
+    """
+    spark = arrived.sparkSession
+    docs = spark.read.parquet(archive)
+    new = arrived.select("doc_id", F.lit(True).alias("new")).distinct()
+    captures = docs.drop("content").join(new, "doc_id", "left").persist()
+    for name, spec in tables.items():
+        table = LoadedTable(*spec)
+        now, before = table.days(captures), table.days(captures.filter(F.col("new").isNull()))
+        days = _distinct_days(now.subtract(before).union(before.subtract(now)), "day")
+        if not days:
+            continue
+        used = now.filter(_among("day", days))
+        ids = used.select("doc_id").distinct()
+        # The file dates prune archive partitions, so only files in use are read.
+        files = _distinct_days(captures.join(ids, "doc_id", "left_semi"), "file_date")
+        read = docs.filter(F.col("file_date").isin(files)).join(ids, "doc_id", "left_semi")
+        rows = table.build(read, used) if table.takes_days else table.build(read)
+        replace_days(rows, days, f"{root}/{name}", table.day_column, staging)
+    captures.unpersist()
+
+
+def default_tables() -> dict[str, LoadedTable]:
     return {
-        "gas_futures": (gas_futures, "sale_date"),
-        "basis_swaps": (basis_swaps, "sales_date"),
-        "nodal_gas_prices": (nodal_gas_prices, "sales_date"),
-        "exchange_settlements": (exchange_settlements, "sale_date"),
-        "nodal_futures": (nodal_futures, "sale_date"),
-        "megawatt_daily": (megawatt_daily, "delivery_date"),
-        "gas_daily": (gas_daily, "report_date"),
+        "gas_futures": LoadedTable(gas_futures, "sale_date", lambda c: near_days(c, "futures_json")),
+        "basis_swaps": LoadedTable(basis_swaps, "sales_date", lambda c: near_days(c, "futures_json", "settle_csv")),
+        "nodal_gas_prices": LoadedTable(nodal_gas_prices, "sales_date", lambda c: near_days(c, "settle_csv")),
+        "exchange_settlements": LoadedTable(exchange.exchange_settlements, "sale_date", exchange_days),
+        "nodal_futures": LoadedTable(exchange.nodal_futures, "sale_date", nodal_days),
+        "megawatt_daily": LoadedTable(spot_power.megawatt_daily, "delivery_date", power_days),
+        "gas_daily": LoadedTable(spot_gas.gas_daily, "report_date", gas_days, takes_days=True),
     }
 
 
-def run_load_tables(stream: DataFrame, root: str, checkpoint: str, tables: dict[str, tuple] | None = None) -> None:
-    """Archive every arriving capture and rebuild the affected days of every table."""
+def table_loader(root: str, checkpoint: str,
+                 tables: dict[str, tuple] | None = None) -> Callable[[DataFrame, int], None]:
+    """A function that archives a batch of captures and rebuilds the days of every table that it affects."""
     tables = tables or default_tables()
     archive = f"{root}/_archive"
 
     def load(batch: DataFrame, batch_id: int) -> None:
         archive_captures(batch, archive, f"{checkpoint}/staging/{batch_id}/archive")
-        days = affected_days(batch.select("doc_id", "source", "feed", "file_date", "captured_at"))
-        # Report dates and weekend copies reach two business days and a weekend past the file day.
-        wider = days.select(F.explode(F.array(*[F.date_add("day", k) for k in range(-3, 5)])).alias("day"))
-        rebuild_days(batch.sparkSession, archive, wider, tables, root, f"{checkpoint}/staging/{batch_id}")
+        rebuild_days(batch, archive, tables, root, f"{checkpoint}/staging/{batch_id}")
+
+    return load
 
-    (stream.writeStream.foreachBatch(load).option("checkpointLocation", f"{checkpoint}/state")
+
+def run_load_tables(stream: DataFrame, root: str, checkpoint: str, tables: dict[str, tuple] | None = None) -> None:
+    """Archive every arriving capture and rebuild the affected days of every table."""
+    (stream.writeStream.foreachBatch(table_loader(root, checkpoint, tables))
+           .option("checkpointLocation", f"{checkpoint}/state")
            .trigger(availableNow=True).start().awaitTermination())
 
 
 def table_summary(spark: SparkSession, root: str, tables: dict[str, tuple]) -> DataFrame:
     """Rows per table and day of the loaded tables."""
     parts = []
-    for name, (_, day_col) in tables.items():
-        path = f"{root}/{name}"
-        if path_exists(spark, path):
-            parts.append(spark.read.parquet(path).groupBy(F.col(day_col).alias("day"))
+    for name, spec in tables.items():
+        day_col = LoadedTable(*spec).day_column
+        if path_exists(spark, f"{root}/{name}"):
+            parts.append(loaded_table(spark, root, name, day_col).groupBy(F.col(day_col).alias("day"))
                          .agg(F.count(F.lit(1)).alias("rows")).withColumn("table", F.lit(name)))
     if not parts:
         return spark.createDataFrame([], "table string, day date, rows bigint")

@@ -96,3 +96,44 @@ def test_stream_load_tables_equals_batch_futures(spark, sf0001, run_dir):
     want = gas_futures(docs)
     assert got.count() == want.count()
     assert got.select(*want.columns).exceptAll(want).count() == 0
+
+
+def _in_turn(spark, folder, batches):
+    """A stream that brings each of ``batches`` in a micro-batch of its own."""
+    for i, batch in enumerate(batches):
+        batch.coalesce(1).write.parquet(os.path.join(folder, f"in-{i:03d}"))
+    return _stream_parts(spark, folder, batches[0].schema, len(batches))
+
+
+def _same_rows(got, want):
+    assert want.count() > 0
+    assert got.select(*want.columns).exceptAll(want).count() == 0
+    assert want.exceptAll(got.select(*want.columns)).count() == 0
+
+
+def test_late_reports_replace_days_far_from_their_file_date(spark, sf001, run_dir):
+    docs = captures.market_docs(spark, sf001).filter(F.col("feed").isin("power_spot_html", "gas_spot_html"))
+    early = docs.filter(F.col("file_date") <= "2018-12-10")
+    # Made up for the test: a power report of early December, issued again in January with another region name.
+    reissued = (early.filter((F.col("feed") == "power_spot_html") & (F.col("file_date") == "2018-12-06"))
+                .withColumns({"doc_id": F.concat("doc_id", F.lit("-again")), "path": F.concat("path", F.lit(".again")),
+                              "file_date": F.lit("2019-01-11").cast("date"),
+                              "captured_at": F.lit("2019-01-12 08:00:00").cast(docs.schema["captured_at"].dataType),
+                              "content": F.encode(F.regexp_replace(F.decode("content", "UTF-8"),
+                                                                   "(?i)off-peak", "Night"), "UTF-8")}))
+    late = docs.filter((F.col("file_date") >= "2018-12-27") & (F.col("feed") == "gas_spot_html")).unionByName(
+        reissued.select(*docs.columns))
+    assert reissued.count() > 0
+    tables = {name: scap.default_tables()[name] for name in ("megawatt_daily", "gas_daily")}
+    scap.run_load_tables(_in_turn(spark, run_dir, [early, late]), f"{run_dir}/tables", f"{run_dir}/ck", tables)
+    for name, table in tables.items():
+        _same_rows(spark.read.parquet(f"{run_dir}/tables/{name}"), table[0](early.unionByName(late)))
+
+
+def test_day_without_rows_is_emptied(spark, run_dir):
+    rows = spark.createDataFrame([("a", 1), ("b", 2)], "source string, n int") \
+        .withColumn("day", F.date_add(F.lit("2019-01-08").cast("date"), F.col("n")))
+    days = [r["day"] for r in rows.orderBy("n").collect()]
+    scap.replace_days(rows, days, f"{run_dir}/t", "day", f"{run_dir}/staging")
+    scap.replace_days(rows.filter("n > 2"), days[:1], f"{run_dir}/t", "day", f"{run_dir}/staging")
+    assert [r["source"] for r in scap.loaded_table(spark, run_dir, "t", "day").collect()] == ["b"]
