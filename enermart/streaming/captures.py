@@ -66,14 +66,14 @@ def restatement_summary(log: DataFrame) -> DataFrame:
 
 
 def run_late_restatement(stream: DataFrame, log_table: str, checkpoint: str,
-                         restate: Callable[[DataFrame], None] | None = None) -> None:
-    """Log affected days of every capture; optionally rewrite those days of the loaded tables."""
+                         restate: Callable[[DataFrame, int], None] | None = None) -> None:
+    """Log affected days of every capture; ``restate`` gets each batch and its number to rewrite the loaded tables."""
     def merge(batch: DataFrame, batch_id: int) -> None:
         rows = affected_days(batch.select("doc_id", "source", "feed", "file_date", "captured_at"))
         merge_into_partitions(rows, log_table, ["feed", "day"], lambda d: d.dropDuplicates(["doc_id", "day"]),
                               f"{checkpoint}/staging/{batch_id}")
         if restate is not None:
-            restate(rows.select("source", "feed", "day").distinct())
+            restate(batch, batch_id)
 
     (stream.writeStream.foreachBatch(merge).option("checkpointLocation", f"{checkpoint}/state")
            .trigger(availableNow=True).start().awaitTermination())
@@ -83,7 +83,8 @@ def stream_late_restatement(spark: SparkSession, folder: str) -> DataFrame:
     """Days restated by arriving captures, with how many captures affected each and the latest one."""
     run = run_folder(spark, "stream_late_restatement")
     schema = market_docs(spark, folder).schema
-    run_late_restatement(stream_table(spark, folder, MARKET_DOCS, schema), f"{run}/log", run)
+    run_late_restatement(stream_table(spark, folder, MARKET_DOCS, schema), f"{run}/log", run,
+                         table_loader(f"{run}/tables", run))
     return restatement_summary(spark.read.parquet(f"{run}/log"))
 
 

@@ -137,3 +137,16 @@ def test_day_without_rows_is_emptied(spark, run_dir):
     scap.replace_days(rows, days, f"{run_dir}/t", "day", f"{run_dir}/staging")
     scap.replace_days(rows.filter("n > 2"), days[:1], f"{run_dir}/t", "day", f"{run_dir}/staging")
     assert [r["source"] for r in scap.loaded_table(spark, run_dir, "t", "day").collect()] == ["b"]
+
+
+def test_late_restatement_rewrites_the_loaded_tables(spark, sf0001, run_dir, monkeypatch):
+    monkeypatch.setattr(scap, "run_folder", lambda *_: run_dir)
+    docs = captures.market_docs(spark, sf0001)
+    # The file of one day arrives after those of all others.
+    late = F.col("file_date") == "2019-01-09"
+    stream = _in_turn(spark, run_dir, [docs.filter(~late), docs.filter(late)])
+    monkeypatch.setattr(scap, "stream_table", lambda *_: stream)
+    got = scap.stream_late_restatement(spark, sf0001)
+    _same_rows(got, scap.restatement_summary(scap.affected_days(docs)))
+    for name, table in scap.default_tables().items():
+        _same_rows(scap.loaded_table(spark, f"{run_dir}/tables", name, table.day_column), table.build(docs))
