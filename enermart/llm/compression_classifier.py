@@ -1,12 +1,15 @@
 """Text quality from compression: a text is like the class whose dictionary compresses it better.
 
-One zstandard dictionary is built from good texts and one from bad texts.  A
+One zstandard dictionary is built from good texts and one from bad texts.  Texts
+are compressed in consecutive blocks, each with both dictionaries, since a
+dictionary helps little once a compressor has seen a few kB of the text.  A
 text's size with the bad dictionary minus its size with the good one, divided
 by their sum, says which class it resembles; how far a text compresses at all
 says how repetitive it is.  A logistic curve through both, fitted on texts that
 no dictionary has seen, turns them into the probability that a text is good.
 
-The model is fitted on a bounded sample of the labelled texts; every text is scored whole.
+The model is fitted on a bounded number of labelled texts.  The dictionaries are made from blocks spread
+over each text; the curve is fitted on whole texts, and every text is scored whole.
 Empty and null texts get the score of a text that both dictionaries compress alike.
 """
 
@@ -23,9 +26,10 @@ from pyspark.sql import functions as F
 
 from enermart.llm.common import utf8, values
 
-#: Labelled texts of each class in the sample, at most, and the longest text taken for it in bytes.
+#: Labelled texts of each class in the sample, at most, and the blocks of one text that a dictionary is made from.
 SAMPLE_TEXTS = 3000
-SAMPLE_TEXT_BYTES = 20_000
+SAMPLE_BLOCKS = 5
+BLOCK_BYTES = 4096
 DICTIONARY_BYTES = 112_640
 LEVEL = 3
 
@@ -43,9 +47,24 @@ class Model:
         return 1 / (1 + np.exp(-np.clip(features @ np.array(self.weights), -30, 30)))
 
 
+def _blocks(text: bytes) -> list[bytes]:
+    return [text[k : k + BLOCK_BYTES] for k in range(0, len(text), BLOCK_BYTES)]
+
+
+def _spread_blocks(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    """Up to SAMPLE_BLOCKS blocks of each text, evenly spread."""
+    for batch in texts:
+        out = []
+        for blocks in map(_blocks, values(batch)):
+            n = min(SAMPLE_BLOCKS, len(blocks))
+            out.append([blocks[k * len(blocks) // n] for k in range(n)])
+        yield pa.array(out, pa.list_(pa.binary()))
+
+
 def _features(text: bytes, good: zstandard.ZstdCompressor, bad: zstandard.ZstdCompressor) -> tuple[float, ...]:
-    a, b = len(good.compress(text)), len(bad.compress(text))
-    difference, rest = (b - a) / (a + b), min(a, b) / (len(text) + 20)
+    blocks = _blocks(text) or [text]
+    a, b = (sum(len(with_dictionary.compress(block)) for block in blocks) for with_dictionary in (good, bad))
+    difference, rest = (b - a) / (a + b), min(a, b) / (len(text) + 20 * len(blocks))
     return 1.0, difference, rest, difference * rest
 
 
@@ -79,21 +98,30 @@ def fit(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: st
     for label in (0, 1):
         part = known.where(F.col("label") == label).orderBy(F.xxhash64(F.lit("sample"), "id"), "id").limit(SAMPLE_TEXTS)
         drawn = part if drawn is None else drawn.union(part)
-    texts = docs.select(F.col(id_col).alias("id"), utf8(text_col).alias("text")).where(F.length("text").between(1, SAMPLE_TEXT_BYTES))
-    rows = sorted((r["id"], r["label"], bytes(r["text"])) for r in texts.join(F.broadcast(drawn), "id").collect())
-    halves = [rows[0::2], rows[1::2]]
-    model = Model(*[_dictionary([t for _, label, t in halves[0] if label == k]) for k in (1, 0)], weights=())
-    if {label for _, label, _ in halves[1]} != {0, 1}:
+    texts = docs.select(F.col(id_col).alias("id"), utf8(text_col).alias("text")).where(F.length("text") > 0)
+    blocks = F.arrow_udf(_spread_blocks, "array<binary>")("text")
+    rows = texts.join(F.broadcast(drawn), "id").select("id", "label", blocks.alias("blocks")).collect()
+    keys = sorted({(r["id"], r["label"]) for r in rows})
+    first, second = set(keys[0::2]), keys[1::2]
+    seen = sorted((r["id"], r["label"], [bytes(b) for b in r["blocks"]]) for r in rows if (r["id"], r["label"]) in first)
+    model = Model(*[_dictionary([b for _, label, found in seen if label == k for b in found]) for k in (1, 0)], weights=())
+    if {label for _, label in second} != {0, 1}:
         return Model(model.good, model.bad, (0.0, 20.0, 0.0, 0.0))
-    x = _all_features(halves[1], model)
-    y = np.array([label for _, label, _ in halves[1]], float)
+    unseen = docs.sparkSession.createDataFrame(second, drawn.schema)
+    measured = sorted((r["label"], r["x"]) for r in texts.join(F.broadcast(unseen), "id").select("label", _measured(model)("text").alias("x")).collect())
+    x = np.array([features for _, features in measured])
+    y = np.array([label for label, _ in measured], float)
     weight = np.where(y == 1, shares[1] / y.sum(), shares[0] / (1 - y).sum())
     return Model(model.good, model.bad, tuple(_logistic(x, y, weight * len(y) / weight.sum())))
 
 
-def _all_features(rows: list[tuple], model: Model) -> np.ndarray:
-    good, bad = model.compressors()
-    return np.array([_features(text, good, bad) for _, _, text in rows])
+def _measured(model: Model):
+    def features_of(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        good, bad = model.compressors()
+        for batch in texts:
+            yield pa.array([_features(text, good, bad) for text in values(batch)], pa.list_(pa.float64()))
+
+    return F.arrow_udf(features_of, "array<double>")
 
 
 def score(text: str | Column, model: Model) -> Column:

@@ -203,3 +203,15 @@ def test_scores_tell_held_out_texts_apart(spark, empty):
     assert np.mean([(r["score"] >= 0.5) == bool(r["quality"]) for r in scored if r["quality"] is not None]) > 0.95
     none = compression_classifier.fit(empty, empty.select("doc_id", F.lit(1).alias("quality")))
     assert empty.select(compression_classifier.score("text", none)).count() == 0
+
+
+def test_long_texts_keep_the_signal_of_the_dictionaries(spark):
+    draw = random.Random(5)
+    good, bad = (["".join(draw.choices(letters, k=7)) for _ in range(900)] for letters in ("abcdefgh", "stuvwxyz"))
+    rows = [(k, " ".join(draw.choices(good if k // 2 % 2 else bad, k=8000)), k // 2 % 2) for k in range(40)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, quality int")
+    model = compression_classifier.fit(docs.drop("quality"), docs.select("doc_id", "quality"))
+    assert model.weights != (0.0, 20.0, 0.0, 0.0)  # the curve was fitted, so long texts took part
+    unseen = " ".join(draw.choices(good, k=8000)).encode()
+    whole, start = (compression_classifier._features(text, *model.compressors())[1] for text in (unseen, unseen[:4096]))
+    assert whole > 0.8 * start > 0
