@@ -60,7 +60,9 @@ class WordIds(dict):
         if len(self) >= REMEMBERED_WORDS:
             self.clear()
         small = word.lower()
-        if small != word and "\u0130" not in word and "\u03a3" not in word:  # these two depend on what follows
+        if "<|" in word:  # special tokens are found only as they are written
+            found = self.encode(word)
+        elif small != word and "\u0130" not in word and "\u03a3" not in word:  # these two depend on what follows
             found = self[small]
         elif word[-1] in ",." and word[-2:-1].isalpha():  # a letter and a stop never share a token
             found = self[word[:-1]] + self[word[-1]]

@@ -26,7 +26,7 @@ def made_up_texts() -> list[str | None]:
     passage, base = text(60), text(150).split()
     near = [" ".join(w if draw.random() > 0.01 else "edited" for w in base) for _ in range(12)]
     odd = [None, "", " \n\t ", "one", "One", "two words", "same " * 300, "line of text here\n" * 30, text(3000), "ÉCOLE école x", "\x1c\x1d a,b. <|endoftext|> \U0001f600"]
-    return [*odd, *[text(80) for _ in range(10)], *near, " ".join(base), " ".join(base), *[f"{text(30)} {passage} {text(20)}" for _ in range(8)], odd[8]]
+    return [*odd, *[text(80) for _ in range(10)], *near, " ".join(base), " ".join(base), *[f"{text(30)} {passage} {text(20)}" for _ in range(8)], odd[8], "a <|ENDOFTEXT|> b"]
 
 
 @pytest.fixture(scope="module")
