@@ -1,10 +1,10 @@
-"""Remove byte strings that occur more than once, with a sparse suffix array over all documents.
+"""Remove byte strings that occur more than once, found by hashes of chosen suffixes over all documents.
 
 Sorting every suffix of a corpus would multiply it.  A suffix is taken only where
 its first bytes have the least hash of some window of LENGTH bytes; each repeated
-string then holds such a suffix in all its occurrences.  Spark samples splitters
-and range-partitions the suffixes by their leading bytes' name, each partition is
-sorted locally, and neighbours with one name are compared to both sides.  Equal names
+string then holds such a suffix in all its occurrences.  Suffixes are named by a
+hash of their leading bytes.  Spark range-partitions and sorts them by that name,
+not alphabetically, and those with one name are compared to both sides.  Equal names
 never straddle a boundary between partitions.
 
 Every occurrence is removed, also within one document, and matches never cross
