@@ -21,6 +21,8 @@ from enermart.llm.common import WordHashes, covered, run_hashes, utf8, values
 
 SYMBOLS = b"#*$%&|<>"
 REPEAT_WINDOW = 5
+#: Distinct words are counted in consecutive blocks of so many words, as their share of a whole text falls with its length.
+DISTINCT_BLOCK = 1000
 
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_repeat_words", "n_distinct_words")
 _MEASURES_ARROW = pa.struct([(name, pa.int64()) for name in MEASURES])
@@ -57,7 +59,8 @@ def measure(text: bytes, hashes: WordHashes) -> tuple[int, ...]:
             repeated = int(covered(starts, REPEAT_WINDOW, len(words)).sum())
     joined = b"".join(words)
     chars = len(joined) if joined.isascii() else len(joined.decode())
-    return len(words), chars, symbols, len(lines), len(lines) - len(set(lines)), repeated, len(set(words))
+    distinct = sum(len(set(words[k : k + DISTINCT_BLOCK])) for k in range(0, len(words), DISTINCT_BLOCK))
+    return len(words), chars, symbols, len(lines), len(lines) - len(set(lines)), repeated, distinct
 
 
 def _measures(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:

@@ -215,3 +215,12 @@ def test_long_texts_keep_the_signal_of_the_dictionaries(spark):
     unseen = " ".join(draw.choices(good, k=8000)).encode()
     whole, start = (compression_classifier._features(text, *model.compressors())[1] for text in (unseen, unseen[:4096]))
     assert whole > 0.8 * start > 0
+
+
+def test_distinct_words_are_judged_alike_in_long_texts(spark):
+    draw = random.Random(9)
+    vocabulary = [f"w{k}" for k in range(3000)]
+    varied, poor = " ".join(draw.choices(vocabulary, k=60_000)), " ".join(draw.choices(vocabulary[:50], k=60_000))
+    rows = quality_rules.ledger(spark.createDataFrame([(0, varied), (1, poor)], "doc_id long, text string")).select("doc_id", "ledger.failures").collect()
+    few = quality_rules.mask_of(("few_distinct_words",))
+    assert {r["doc_id"]: bool(r["failures"] & few) for r in rows} == {0: False, 1: True}
