@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from enermart.llm import compression_classifier, decontamination, jaccard_join, packing, quality_rules, recompression_dedup, sharding, suffix_dedup, url_filters, web_archive
-from enermart.llm.common import read_table, shared_folder, utf8
+from enermart.llm import compression_classifier, decontamination, jaccard_join, packing, quality_rules, recompression_dedup, sharding, suffix_dedup, url_filters, vector_codes, web_archive
+from enermart.llm.common import read_table, shared_folder, stored, utf8
 
 URL_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
 SHARDS = 40
@@ -87,3 +87,13 @@ def repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
     cut = suffix_dedup.remove_repeated_bytes(docs)
     return cut.select("doc.doc_id", "n_bytes", (F.col("n_bytes") - F.length("kept")).alias("n_removed"), F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def vector_code_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Every usable vector's code and error, with the error of all vectors that bear its label."""
+    vectors = vector_codes.whole_numbers(read_table(spark, folder, "embeddings").select("vec_id", "label", "embedding"))
+    books = vector_codes.fit(vectors)
+    coded = stored(vector_codes.encode(vectors, books))
+    by_label = coded.groupBy(F.col("label").alias("of")).agg(F.sum("error").alias("label_error"))
+    rows = coded.join(by_label, F.col("label").eqNullSafe(F.col("of")))
+    return rows.select("vec_id", "code", "error", "label_error", F.lit(vector_codes.digest(books)).alias("codebooks_sha256"))
