@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from enermart.llm import compression_classifier, decontamination, jaccard_join, packing, quality_rules, recompression_dedup, sharding, suffix_dedup, url_filters, vector_codes, web_archive
+from enermart.llm import compression_classifier, decontamination, jaccard_join, packing, periodic_runs, quality_rules, recompression_dedup, sharding, suffix_dedup, url_filters, vector_codes, web_archive
 from enermart.llm.common import read_table, shared_folder, stored, utf8
 
 URL_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
@@ -97,3 +97,19 @@ def vector_code_table(spark: SparkSession, folder: str) -> DataFrame:
     by_label = coded.groupBy(F.col("label").alias("of")).agg(F.sum("error").alias("label_error"))
     rows = coded.join(by_label, F.col("label").eqNullSafe(F.col("of")))
     return rows.select("vec_id", "code", "error", "label_error", F.lit(vector_codes.digest(books)).alias("codebooks_sha256"))
+
+
+def run_table(docs: DataFrame) -> DataFrame:
+    """Every document's longest run of repeated words, with digests of all its runs and of what is left without the repetitions."""
+    found = docs.select("doc_id", periodic_runs.collapse_runs("text").alias("found")).select("doc_id", "found.*")
+    first = F.array_sort("runs", lambda a, b: F.when(a["length"] != b["length"], b["length"] - a["length"]).when(a["start"] != b["start"], a["start"] - b["start"]).otherwise(a["period"] - b["period"]).cast("int"))
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    longest = found.select("*", F.get(first, F.lit(0)).alias("longest"), F.array_join(lines, "").alias("lines"))
+    return longest.select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        "longest.*",
+        F.floor(F.lit(1000) * F.col("longest.length") / F.col("longest.period")).alias("exponent_milli"),
+        F.sha2(F.col("lines").cast("binary"), 256).alias("runs_sha256"),
+        F.sha2(F.col("collapsed").cast("binary"), 256).alias("collapsed_sha256"),
+    )
