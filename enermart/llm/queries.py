@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from enermart.llm import compression_classifier, decontamination, jaccard_join, packing, periodic_runs, quality_rules, recompression_dedup, sharding, suffix_dedup, url_filters, vector_codes, web_archive
+from enermart.llm import circulant_minhash, compression_classifier, decontamination, jaccard_join, packing, periodic_runs, quality_rules, recompression_dedup, sharding, suffix_dedup, url_filters, vector_codes, web_archive
 from enermart.llm.common import read_table, shared_folder, stored, utf8
 
 URL_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
@@ -76,6 +76,12 @@ def near_copies(spark: SparkSession, folder: str) -> DataFrame:
     return linked.select("doc.doc_id", "n_shingles", F.col("component").alias("component_id"))
 
 
+def near_copies_to_keep(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's group of near-duplicates, of which the smallest id is kept."""
+    linked = circulant_minhash.link_documents(read_table(spark, folder, "documents").select("doc_id", "text"))
+    return linked.select("doc.doc_id", "n_shingles", F.col("component").alias("component_id"), (F.col("doc.doc_id") == F.col("component")).alias("kept"))
+
+
 def repeated_words(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without the passages of 20 words that occurred before."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
