@@ -32,11 +32,22 @@ TARIFF_CATEGORIES = [("Preliminary Statement", "Preliminary Statements"),
 TARIFF_BOOK = "Gas"
 
 
+def _resolved(base: str | None, href: str | None) -> str | None:
+    if base is None or href is None:
+        return None
+    try:
+        return urljoin(base, href.replace(" ", "%20"))
+    except ValueError:  # a malformed address, such as an unclosed bracket in the host
+        return None
+
+
 @F.pandas_udf(T.StringType())
 def resolve_url(base: pd.Series, href: pd.Series) -> pd.Series:
-    """RFC 3986 reference resolution (``urljoin``) after spaces in the reference become ``%20``."""
-    return pd.Series([None if b is None or h is None else urljoin(b, h.replace(" ", "%20"))
-                      for b, h in zip(base, href)], dtype=object)
+    """RFC 3986 reference resolution (``urljoin``) after spaces in the reference become ``%20``.
+
+    A reference that is no valid address gives null.
+    """
+    return pd.Series(map(_resolved, base, href), dtype=object)
 
 
 @F.pandas_udf(T.StringType())

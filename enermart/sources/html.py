@@ -117,6 +117,12 @@ class _TreeBuilder(HTMLParser):
             return
         self.chunks.append(data)
 
+    def parse_html_declaration(self, i):
+        try:
+            return super().parse_html_declaration(i)
+        except AssertionError:  # a marked section of an unknown kind, such as <![foo[x]]>, is skipped
+            return self.rawdata.find(">", i) + 1 or -1
+
     def finish(self) -> list[list]:
         self.close()
         self._close_to(0)

@@ -30,6 +30,18 @@ def test_script_text_and_unclosed_tags():
     assert all(ul[0] < n[0] <= ul[1] for n in lis)
 
 
+def test_odd_sections_are_skipped():
+    for odd in ("<![foo[x]]>", "<![if !mso]>", "<!ELEMENT x>", "<![", "<!-- open"):
+        assert [n[5]["href"] for n in parse_nodes(f'<a href="/a">a</a>{odd}') if n[4] == "a"] == ["/a"]
+    assert [n[5]["href"] for n in parse_nodes('<p><![foo[x]]><a href="/b">b</a>') if n[4] == "a"] == ["/b"]
+
+
+def test_a_malformed_address_costs_only_its_link(spark):
+    pages = _pages(spark, [(f"{SITE}/", '<![foo[x]]><a href="http://[x/">bad</a><a href="b c">good</a>')])
+    found = sites.links(sites.page_nodes(pages)).orderBy("pos").collect()
+    assert [(r["pos"], r["url"]) for r in found] == [(1, None), (2, f"{SITE}/b%20c")]
+
+
 def test_table_cells_know_their_row():
     nodes = parse_nodes("<table><tr class=A><td>1<td>2<tr><td>3</table>")
     rows = {n[0]: n[5].get("class") for n in nodes if n[4] == "tr"}
