@@ -139,12 +139,23 @@ def nodal_rejected_groups(spark: SparkSession, folder: str) -> DataFrame:
                     F.ceil(n / NODAL_ROW_CELLS).cast("bigint").alias("rows_lost")))
 
 
+def first_of_sale_date(sale_date: str) -> F.Column:
+    """Whether a row comes from the earliest file of its source and sale date.
+
+    A holiday repeat carries the sale date of the file that it repeats.  Files without a
+    readable sale date repeat nothing.
+    """
+    same = Window.partitionBy("source", sale_date)
+    return F.col(sale_date).isNull() | (F.col("file_date") == F.min("file_date").over(same))
+
+
 def nodal_futures(docs: DataFrame) -> DataFrame:
-    """Nodal exchange futures table from one capture per source and file date."""
+    """Nodal exchange futures table from one capture per source and file date, holiday repeats left out."""
     caps = latest_per_key(_captures(docs, "nodal_xml", "source", "file_date"), ["source", "file_date"], ["captured_at", "doc_id"],
                           earliest=True)
     groups = nodal_groups(caps)
     n = F.size("cells")
+    groups = groups.withColumn("first", first_of_sale_date("sale_date")).filter("first")
     whole = groups.filter((n > 0) & (n % NODAL_ROW_CELLS == 0))
     rows = whole.select("source", "sale_date", "cells",
                         F.explode(F.sequence(F.lit(0), (n / NODAL_ROW_CELLS).cast("int") - 1)).alias("k"))

@@ -125,7 +125,8 @@ def exchange_days(captures: DataFrame) -> DataFrame:
 def nodal_days(captures: DataFrame) -> DataFrame:
     kept = latest_per_key(captures.filter(F.col("feed") == "nodal_xml"), ["source", "file_date"],
                           ["captured_at", "doc_id"], earliest=True)
-    return kept.select("doc_id", F.col("report_day").alias("day"))
+    first = kept.withColumn("first", exchange.first_of_sale_date("report_day")).filter("first")
+    return first.select("doc_id", F.col("report_day").alias("day"))
 
 
 def power_days(captures: DataFrame) -> DataFrame:

@@ -72,3 +72,12 @@ def test_chunked_rows_drop_partial_groups(spark):
     assert rows[0].open_interest == 45224
     groups = exchange.nodal_groups(docs).filter(F.size("cells") % 9 != 0).collect()
     assert [(g.top, len(g.cells)) for g in groups] == [(106, 17)]
+
+
+def test_nodal_contracts_are_unique(spark, sf001):
+    """A holiday repeat carries the sale date of the file before it and adds no rows."""
+    table = exchange.nodal_futures_load(spark, sf001)
+    keys = ["source", "sale_date", "contract_code", "expiry"]
+    assert table.groupBy(*keys).count().filter("count > 1").count() == 0
+    last = table.groupBy("source", "sale_date").agg((F.max("rank") == F.count("*")).alias("whole")).filter("not whole")
+    assert last.count() == 0
