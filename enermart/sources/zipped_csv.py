@@ -1,91 +1,145 @@
 """Decoder for downloaded price archives: ZIP files holding one CSV member per market and price type.
 
-``zip_lines`` expands every archive on the executors (``zipfile`` inside
-``mapInArrow``, output in pieces of limited size) into one row per CSV
-line; ``lmp_archive_rows`` then types the lines with Spark expressions,
-locating columns by header name, into the rows of the ``lmp_rows`` table.
-Archives come from ``spark.read.format("binaryFile")`` or any table with a
-binary content column.
+An archive is read in two steps, so that a large one is shared out.  The first lists its members
+and cuts out each one's compressed bytes as they are.  These are dealt to tasks member by member;
+the second step inflates a member piece by piece and reads its lines.  Archives come from
+``spark.read.format("binaryFile")`` or any table with a binary content column.
+
+Columns are found by header name.  An archive that can't be opened, and a member that is damaged
+or lacks a column, gives one row with an ``error`` and no prices; all others are read as usual.
 """
 
 from __future__ import annotations
 
+import csv
 import io
+import struct
 import zipfile
-from collections.abc import Iterator, Sequence
+import zlib
+from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from enermart.sources.pieces import in_pieces
-from enermart.sources.settle_csv import cell, csv_cells
-
-# Header names of the archive columns, as published, and the table columns they fill.
-LMP_COLUMNS = [("INTERVALSTARTTIME_GMT", "interval_start_gmt"), ("INTERVALENDTIME_GMT", "interval_end_gmt"),
-               ("OPR_DT", "opr_date"), ("OPR_HR", "opr_hour"), ("OPR_INTERVAL", "opr_interval"),
-               ("NODE", "node"), ("MARKET_RUN_ID", "market_run_id"), ("LMP_TYPE", "lmp_type"), ("MW", "mw")]
-
-
-def _lines(batches: Iterator[pa.RecordBatch], keys: Sequence[str], content: str) -> Iterator[tuple]:
+from enermart.sources.tables import spread_by
+
+#: Columns of the price table and their header names as published; archives may use either.
+LMP_COLUMNS = {"interval_start_gmt": "INTERVALSTARTTIME_GMT", "interval_end_gmt": "INTERVALENDTIME_GMT",
+               "opr_date": "OPR_DT", "opr_hour": "OPR_HR", "opr_interval": "OPR_INTERVAL", "node": "NODE",
+               "market_run_id": "MARKET_RUN_ID", "lmp_type": "LMP_TYPE", "mw": "MW"}
+#: Bytes that are inflated at once.
+INFLATED = 1 << 20
+
+_KEYS = "doc_id string, captured_at timestamp_ntz, member string"
+_KEYS_ARROW = [pa.field("doc_id", pa.string()), pa.field("captured_at", pa.timestamp("us")), pa.field("member", pa.string())]
+_MEMBERS = f"{_KEYS}, number int, method int, crc long, packed binary, error string"
+_MEMBERS_ARROW = pa.schema([*_KEYS_ARROW, pa.field("number", pa.int32()), pa.field("method", pa.int32()), pa.field("crc", pa.int64()),
+                            pa.field("packed", pa.binary()), pa.field("error", pa.string())])
+_CELLS = f"{_KEYS}, {', '.join(f'{c} string' for c in LMP_COLUMNS)}, error string"
+_CELLS_ARROW = pa.schema([*_KEYS_ARROW, *[pa.field(c, pa.string()) for c in LMP_COLUMNS], pa.field("error", pa.string())])
+
+
+def _members_of(blob: bytes) -> Iterator[tuple]:
+    """Name, number, method, checksum and compressed bytes of every CSV member."""
+    archive = zipfile.ZipFile(io.BytesIO(blob))
+    for number, info in enumerate(archive.infolist()):
+        if info.is_dir() or not info.filename.lower().endswith(".csv"):
+            continue
+        lengths = blob[info.header_offset + 26 : info.header_offset + 30]  # of the name and the extra field in the member's own header
+        if len(lengths) < 4:
+            yield info.filename, number, None, None, None, "member lies outside the archive"
+            continue
+        start = info.header_offset + 30 + sum(struct.unpack("<HH", lengths))
+        yield info.filename, number, info.compress_type, info.CRC, blob[start : start + info.compress_size], None
+
+
+def _listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for i, blob in enumerate(batch.column(content)):
-            if not blob.is_valid:
-                continue
+        for doc_id, captured_at, content in zip(*batch.columns, strict=True):
+            key = (doc_id.as_py(), captured_at.as_py())
             try:
-                archive = zipfile.ZipFile(io.BytesIO(blob.as_py()))
-            except zipfile.BadZipFile:
+                rows = [(*key, *m) for m in _members_of(content.as_py() or b"")]
+            except (zipfile.BadZipFile, ValueError, OSError) as problem:
+                rows = [(*key, None, None, None, None, None, f"archive cannot be opened: {problem}")]
+            yield from in_pieces(rows, _MEMBERS_ARROW)
+
+
+def _inflated(packed: bytes, method: int) -> Iterator[bytes]:
+    if method == zipfile.ZIP_STORED:
+        yield packed
+        return
+    if method != zipfile.ZIP_DEFLATED:
+        raise ValueError(f"compression method {method}")
+    inflate = zlib.decompressobj(-zlib.MAX_WBITS)
+    while packed and not inflate.eof:
+        yield inflate.decompress(packed, INFLATED)
+        packed = inflate.unconsumed_tail
+    if not inflate.eof:
+        raise ValueError("compressed data ends early")
+
+
+def _lines(pieces: Iterator[bytes]) -> Iterator[str]:
+    rest = b""
+    for piece in pieces:
+        *whole, rest = (rest + piece).split(b"\n")
+        yield from (line.decode(errors="replace") for line in whole)
+    yield rest.decode(errors="replace")
+
+
+def _cells(packed: bytes, method: int, crc: int) -> Iterator[list[str]]:
+    """The wanted cells of every line; a damaged member fails before its first line."""
+    found = 0
+    for piece in _inflated(packed, method):
+        found = zlib.crc32(piece, found)
+    if found != crc:
+        raise ValueError("checksum differs")
+    lines = csv.reader(_lines(_inflated(packed, method)))
+    header = [name.strip().upper() for name in next(lines, [])]
+    places = [next((header.index(n) for n in (column.upper(), published) if n in header), None) for column, published in LMP_COLUMNS.items()]
+    if None in places:
+        raise ValueError("no column " + list(LMP_COLUMNS)[places.index(None)])
+    for line in lines:
+        if any(cell.strip() for cell in line):
+            yield [line[k].strip() or None if k < len(line) else None for k in places]
+
+
+def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    none = [None] * len(LMP_COLUMNS)
+
+    def rows(batch: pa.RecordBatch) -> Iterator[tuple]:
+        for doc_id, captured_at, member, _, method, crc, packed, error in zip(*batch.columns, strict=True):
+            key = (doc_id.as_py(), captured_at.as_py(), member.as_py())
+            if error.is_valid:
+                yield (*key, *none, error.as_py())
                 continue
-            key = [batch.column(k)[i].as_py() for k in keys]
-            for info in archive.infolist():
-                if info.is_dir() or not info.filename.lower().endswith(".csv"):
-                    continue
-                with io.TextIOWrapper(archive.open(info), encoding="utf-8", errors="replace") as member:
-                    for n, line in enumerate(member):
-                        yield (*key, info.filename, n, line.rstrip("\n"))
-
+            try:
+                for cells in _cells(packed.as_py(), method.as_py(), crc.as_py()):
+                    yield (*key, *cells, None)
+            except (ValueError, zlib.error, csv.Error) as problem:
+                yield (*key, *none, f"member is damaged: {problem}")
 
-def zip_lines(archives: DataFrame, keys: Sequence[str], content: str = "content") -> DataFrame:
-    """One row per line of every CSV member: ``keys``, member, line_no (0 is the header) and line."""
-    keys = list(keys)
-    fields = [archives.schema[k] for k in keys]
-    out_schema = T.StructType([*fields, T.StructField("member", T.StringType()),
-                               T.StructField("line_no", T.IntegerType()), T.StructField("line", T.StringType())])
-    arrow = pa.schema([*[pa.field(f.name, pa.string() if isinstance(f.dataType, T.StringType) else pa.timestamp("us"))
-                         for f in fields],
-                       pa.field("member", pa.string()), pa.field("line_no", pa.int32()), pa.field("line", pa.string())])
+    for batch in batches:
+        yield from in_pieces(rows(batch), _CELLS_ARROW)
 
-    def expand(batches):
-        return in_pieces(_lines(batches, keys, content), arrow)
 
-    return archives.select(*keys, content).mapInArrow(expand, out_schema)
+def _gmt(text: str) -> Column:
+    """Timestamp from ``2019-01-01T08:00:00-00:00`` or ``2019-01-01 08:00:00``, as UTC wall-clock time."""
+    return F.regexp_replace(text, r"(Z|[-+]00:?00)$", "").try_cast("timestamp_ntz")
 
 
-def _gmt(c) -> F.Column:
-    """Timestamp from ``2019-01-01T08:00:00-00:00`` or ``2019-01-01 08:00:00``, as UTC wall-clock time."""
-    s = F.regexp_replace(F.trim(c), r"(Z|[-+]00:?00)$", "")
-    return F.to_timestamp_ntz(F.regexp_replace(s, "T", " "), F.lit("yyyy-MM-dd HH:mm:ss"))
+def read_archives(archives: DataFrame) -> DataFrame:
+    """Typed price rows of every archive (``doc_id``, ``captured_at`` and ``content``), and a row with an ``error`` for what can't be read."""
+    members = archives.select("doc_id", "captured_at", "content").mapInArrow(_listed, _MEMBERS)
+    cells = spread_by(members, "doc_id", "number").mapInArrow(_read, _CELLS)
+    return cells.select(
+        "doc_id", "member", F.col("opr_date").try_cast("date").alias("opr_date"),
+        F.col("opr_hour").try_cast("int").alias("opr_hour"), F.col("opr_interval").try_cast("int").alias("opr_interval"),
+        _gmt("interval_start_gmt").alias("interval_start_gmt"), _gmt("interval_end_gmt").alias("interval_end_gmt"),
+        "node", "market_run_id", "lmp_type", F.col("mw").try_cast("double").alias("mw"), "captured_at", "error")
 
 
 def lmp_archive_rows(archives: DataFrame) -> DataFrame:
-    """Typed price rows of every archive (``doc_id``, ``captured_at`` and ``content`` columns)."""
-    lines = zip_lines(archives, ["doc_id", "captured_at"])
-    member = Window.partitionBy("doc_id", "member")
-    headed = lines.withColumn("header_line",
-                              F.first(F.when(F.col("line_no") == 0, F.col("line")), ignorenulls=True).over(member))
-    body = (headed.filter((F.col("line_no") > 0) & (F.trim("line") != ""))
-            .withColumn("cells", csv_cells(F.col("line")))
-            .withColumn("header", F.transform(csv_cells(F.col("header_line")), lambda c: F.upper(F.trim(c)))))
-    get = {name: cell(F.col("cells"), F.col("header"), header) for header, name in LMP_COLUMNS}
-    return body.select(
-        "doc_id", "member",
-        F.try_to_date(F.trim(get["opr_date"]), "yyyy-MM-dd").alias("opr_date"),
-        F.trim(get["opr_hour"]).try_cast("int").alias("opr_hour"),
-        F.trim(get["opr_interval"]).try_cast("int").alias("opr_interval"),
-        _gmt(get["interval_start_gmt"]).alias("interval_start_gmt"),
-        _gmt(get["interval_end_gmt"]).alias("interval_end_gmt"),
-        F.trim(get["node"]).alias("node"), F.trim(get["market_run_id"]).alias("market_run_id"),
-        F.trim(get["lmp_type"]).alias("lmp_type"),
-        F.when(F.trim(get["mw"]) != "", F.trim(get["mw"]).try_cast("double")).alias("mw"),
-        "captured_at")
+    """The price rows alone, with the columns of the price table."""
+    return read_archives(archives).where("error is null").drop("error")

@@ -5,7 +5,11 @@ from __future__ import annotations
 import datetime as dt
 import io
 import zipfile
+import zlib
 
+from enermart.plans import price_archives
+from enermart.sources import zipped_csv
+from enermart.sources.day_store import read_days
 from enermart.sources.zipped_csv import lmp_archive_rows
 
 HEADER = "INTERVALSTARTTIME_GMT,INTERVALENDTIME_GMT,OPR_DT,OPR_HR,OPR_INTERVAL,NODE_ID,NODE,MARKET_RUN_ID,LMP_TYPE,MW,GROUP"
@@ -44,3 +48,36 @@ def test_archive_round_trip(spark):
                   key=lambda x: tuple((v is None, str(v)) for v in x))
     got = sorted(got, key=lambda x: tuple((v is None, str(v)) for v in x))
     assert got == want
+
+
+def test_damage_costs_only_itself(spark, tmp_path):
+    start = dt.datetime(2019, 1, 1, 8)
+    row = lambda hub, price: (start, start + dt.timedelta(hours=1), dt.date(2019, 1, 1), 1, 0, hub, "DAM", "LMP", price)
+    north, south = "TH_NP15_GEN-APND", "TH_SP15_GEN-APND"
+    whole = _archive({"a.csv": [row(north, 10.0)], "b.csv": [row(south, 20.0)]})
+    damaged = bytearray(_archive({"a.csv": [row(north, 11.0)], "b.csv": [row(south, 21.0)]}))
+    at = damaged.index(b"LMP,21.0")
+    damaged[at + 4] = ord("9")  # the price is changed, its checksum is not
+    odd = io.BytesIO()
+    with zipfile.ZipFile(odd, "w", zipfile.ZIP_DEFLATED) as z:
+        z.writestr("no_price.csv", "NODE,OPR_DT\r\nx,2019-01-01\r\n")
+        z.writestr("empty.csv", "")
+        z.writestr("table_names.csv", "mw,lmp_type,market_run_id,node,interval_end_gmt,interval_start_gmt,opr_interval,opr_hour,opr_date\n"
+                                      f'"5.5","MCC",DAM,{north},2019-01-01 09:00:00,2019-01-01 08:00:00,0,1,2019-01-01')
+    blobs = [whole, damaged, whole[: len(whole) // 2], bytearray(odd.getvalue()), None, bytearray()]
+    rows = [(f"d{k}", dt.datetime(2019, 1, 2 + k), b) for k, b in enumerate(blobs)]
+    archives = spark.createDataFrame(rows, "doc_id string, captured_at timestamp_ntz, content binary")
+    root = str(tmp_path / "tables")
+    stored = price_archives.store_archive_prices(archives, root)
+    assert sorted((r["node"], r["lmp_type"], float(r["price"])) for r in stored.collect()) == [(north, "LMP", 11.0), (north, "MCC", 5.5), (south, "LMP", 20.0)]
+    audit = sorted((r["doc_id"], str(r["member"])) for r in read_days(spark, root, "lmp_archive_audit").collect())
+    assert audit == [("d1", "b.csv"), ("d2", "None"), ("d3", "empty.csv"), ("d3", "no_price.csv"), ("d4", "None"), ("d5", "None")]
+
+
+def test_long_members_are_inflated_in_pieces(spark, monkeypatch):
+    text = "".join(f"line {k}\r\n" for k in range(5000)).encode()
+    packed = zlib.compressobj(wbits=-15)
+    monkeypatch.setattr(zipped_csv, "INFLATED", 1000)
+    pieces = list(zipped_csv._inflated(packed.compress(text) + packed.flush(), zipfile.ZIP_DEFLATED))
+    assert max(map(len, pieces)) <= 1000 and b"".join(pieces) == text
+    assert [line.strip() for line in zipped_csv._lines(iter(pieces))] == [*text.decode().split("\r\n")]
