@@ -85,6 +85,14 @@ def document_name(text) -> Column:
     return F.concat(s, F.lit(".pdf"))
 
 
+def row_document_name(first, last) -> Column:
+    """File name for a document that fills a table row: ``E-1`` and ``Residential`` give ``E-1 - Residential.pdf``.
+
+    Only the last cell is cleaned as in ``document_name``.
+    """
+    return F.concat(_col(first), F.lit(" - "), document_name(last))
+
+
 def decimal_cell(c, dtype: str = PRICE) -> Column:
     """Decimal from a cell with thousands commas removed; NULL when it is not a number."""
     s = F.regexp_replace(F.trim(_col(c)), ",", "")
