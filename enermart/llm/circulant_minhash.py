@@ -186,9 +186,9 @@ def link_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 
     with passing_tables(docs.sparkSession):
         bands = texts.join(heads.where("set.n > 0").select(F.col("head").alias("row")), "row").select("row", F.explode("bands").alias("band"))
-        shared = bands.groupBy("band").agg(F.min("row").alias("centre"), F.count("*").alias("members")).where("members > 1")
+        shared = stored(bands.groupBy("band").agg(F.min("row").alias("centre"), F.count("*").alias("members")).where("members > 1").drop("members"))
         groups = stored(bands.join(shared, "band").select("centre", "row").distinct())
-        wanted = texts.join(groups.select("row").distinct(), "row").select("row", "n", F.arrow_udf(_sets, _SET)(utf8(F.col("doc")[text_col])).alias("s"))
+        wanted = texts.join(stored(groups.select("row").distinct()), "row").select("row", "n", F.arrow_udf(_sets, _SET)(utf8(F.col("doc")[text_col])).alias("s"))
         roots = stored_for_good(_link_members(groups, stored(wanted.select("row", "n", "s.*"))))
 
     placed = rows.join(heads, "set").join(roots.withColumnRenamed("row", "head"), "head", "left").select("row", "id", F.coalesce("root", "head").alias("root"))
