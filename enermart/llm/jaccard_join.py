@@ -174,10 +174,10 @@ def _link_members(members: DataFrame, sets: DataFrame) -> DataFrame:
         labelled = stored(_relabel(labelled, edges))
         leaders = labelled.where((F.col("n") > GROUP) & (F.col("row") == F.col("label")))
     tokens = labelled.select("row", "label", "group", F.explode("rare").alias("token"))
-    matrix = tokens.select("token", "group", F.col("label").alias("other")).distinct()
+    matrix = tokens.groupBy("token", "group").agg(F.min("label").alias("low"), F.max("label").alias("high"))  # equal where one component holds the token
     held = tokens.groupBy("token", "label").agg(F.count("*").alias("n")).groupBy("token").agg(F.max_by("label", F.struct("n", "label")).alias("main"), F.count("*").alias("labels")).where("labels > 1")
     asking = tokens.join(held, "token").where("label != main").select("token", "row", "label")
-    visits = asking.join(matrix, "token").where("label != other").select("group", "row", "label").distinct()
+    visits = asking.join(matrix, "token").where("label != low or label != high").select("group", "row", "label").distinct()
     guests = visits.join(sets, "row").select("group", F.lit(True).alias("visits"), "label", "tokens")
     hosts = labelled.join(visits.select("group").distinct(), "group", "left_semi").join(sets, "row").select("group", F.lit(False).alias("visits"), "label", "tokens")
     return _relabel(labelled, _open(hosts.union(guests), within=False)).select("row", F.col("label").alias("root"))
