@@ -6,9 +6,10 @@ shingle hashes hardly occur elsewhere can't link and is left out, which is most
 
 The others are divided into groups of similar members: those whose least shared hash is
 the same, at most GROUP at a time.  The matrix says which groups hold a token in any
-member.  Members are first linked within their group.  Then a member visits the groups
-of other components that share one of its rarest tokens; a group is opened only if the union of its
-tokens holds enough of the visitor's, and each comparison is exact on whole sets.
+member, and of what sizes these members are.  Members are first linked within their group.  Then a
+member visits the groups that share one of its rarest tokens with another component, if the sizes
+there let the sets link; a group is opened only if the union of its tokens holds enough of the
+visitor's, and each comparison is exact on whole sets.
 
 Rare tokens are told by a sketch, a set's least hashes: first a short one of every set, then a
 longer one of the sets that are left.  Of two sets that are similar enough, the stated number of
@@ -157,10 +158,10 @@ def _relabel(members: DataFrame, edges: DataFrame) -> DataFrame:
 
 
 def _link_members(members: DataFrame, sets: DataFrame) -> DataFrame:
-    """Edges between components of ``members`` (row, least, rare)."""
+    """Each row's root; ``members``: ``row``, ``size``, ``least`` and ``rare``."""
     counts = members.groupBy("least").agg(F.count("*").alias("n"))
     part = F.pmod(F.xxhash64("row"), F.ceil(F.col("n") / GROUP))
-    grouped = stored(members.join(counts, "least").select("row", F.col("row").alias("label"), "least", F.xxhash64("least", part).alias("group"), "n", "rare"))
+    grouped = stored(members.join(counts, "least").select("row", F.col("row").alias("label"), "least", F.xxhash64("least", part).alias("group"), "n", "size", "rare"))
     first = _open(grouped.join(sets, "row").select("group", F.lit(False).alias("visits"), "label", "tokens"), within=True)
     labelled = stored(_relabel(grouped, first))
     leaders = labelled.where((F.col("n") > GROUP) & (F.col("row") == F.col("label")))
@@ -173,25 +174,27 @@ def _link_members(members: DataFrame, sets: DataFrame) -> DataFrame:
             break
         labelled = stored(_relabel(labelled, edges))
         leaders = labelled.where((F.col("n") > GROUP) & (F.col("row") == F.col("label")))
-    tokens = labelled.select("row", "label", "group", F.explode("rare").alias("token"))
-    matrix = tokens.groupBy("token", "group").agg(F.min("label").alias("low"), F.max("label").alias("high"))  # equal where one component holds the token
+    tokens = labelled.select("row", "label", "group", "size", F.explode("rare").alias("token"))
+    # For each token and group, the members that hold it: their sizes, and labels that are equal if they are one component.
+    matrix = tokens.groupBy("token", "group").agg(F.min("label").alias("low"), F.max("label").alias("high"), F.min("size").alias("least_size"), F.max("size").alias("most"))
     held = tokens.groupBy("token", "label").agg(F.count("*").alias("n")).groupBy("token").agg(F.max_by("label", F.struct("n", "label")).alias("main"), F.count("*").alias("labels")).where("labels > 1")
-    asking = tokens.join(held, "token").where("label != main").select("token", "row", "label")
-    visits = asking.join(matrix, "token").where("label != low or label != high").select("group", "row", "label").distinct()
+    asking = tokens.join(held, "token").where("label != main").select("token", "row", "label", "size")
+    may_link = (100 * F.col("size") >= SIMILAR * F.col("least_size")) & (100 * F.col("most") >= SIMILAR * F.col("size"))
+    visits = stored(asking.join(matrix, "token").where(may_link & F.expr("label != low or label != high")).select("group", "row", "label").distinct())
     guests = visits.join(sets, "row").select("group", F.lit(True).alias("visits"), "label", "tokens")
     hosts = labelled.join(visits.select("group").distinct(), "group", "left_semi").join(sets, "row").select("group", F.lit(False).alias("visits"), "label", "tokens")
     return _relabel(labelled, _open(hosts.union(guests), within=False)).select("row", F.col("label").alias("root"))
 
 
 def _rare(tokens: DataFrame, size: int, agree: int) -> DataFrame:
-    """Sets that could link, with their ``least`` shared token and their ``rare`` ones, of which linked sets have one in common.
+    """Sets that could link, with their ``size``, their ``least`` shared token and their ``rare`` ones, of which linked sets have one in common.
 
     tokens: ``row``, ``n`` (the set's size) and each ``token`` of a sketch of ``size``.
     """
     shared = tokens.groupBy("token").agg(F.count("*").alias("held")).where("held > 1")
     needed = F.when(100 * F.col("n") <= SIMILAR * size, F.ceil(F.col("n") * SIMILAR / 100)).otherwise(agree).cast("int")
     found = tokens.join(shared, "token").groupBy("row").agg(F.sort_array(F.collect_list(F.struct("held", "token"))).alias("found"), F.min("token").alias("least"), F.first("n").alias("n"))
-    return found.where(F.size("found") >= needed).select("row", "least", F.slice("found", 1, F.size("found") - needed + 1)["token"].alias("rare"))
+    return found.where(F.size("found") >= needed).select("row", "least", F.col("n").alias("size"), F.slice("found", 1, F.size("found") - needed + 1)["token"].alias("rare"))
 
 
 def link_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
