@@ -64,7 +64,7 @@ class WordIds(dict):
             found = self.encode(word)
         elif small != word and "\u0130" not in word and "\u03a3" not in word:  # these two depend on what follows
             found = self[small]
-        elif word[-1] in ",." and word[-2:-1].isalpha():  # a letter and a stop never share a token
+        elif word[-1] in ",." and word[-2:-1].lower().isalpha():  # a letter and a stop never share a token; \u0130 ends in a mark once lower-cased
             found = self[word[:-1]] + self[word[-1]]
         else:
             found = self.encode(word)

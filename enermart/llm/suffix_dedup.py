@@ -17,7 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from enermart.llm.common import by_pieces, merge_spans, mix, unpack_text
@@ -54,6 +54,28 @@ def _cut(columns: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         yield by_pieces(_without, *batch)
 
 
+def _texts(kept: list[bytes], spans: list[list[dict]]) -> pa.Array:
+    out = []
+    for data, found in zip(kept, spans, strict=True):
+        parts, at, stop = [], 0, 0
+        for span in found:
+            parts.append(data[at : at + span["start"] - stop])
+            at, stop = at + span["start"] - stop, span["stop"]
+        # Each part was valid text, so only the bytes of a cut character at its edges are ignored.
+        out.append("".join(part.decode(errors="ignore") for part in [*parts, data[at:]]))
+    return pa.array(out, pa.string())
+
+
+def _read(columns: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+    for batch in columns:
+        yield by_pieces(_texts, *batch)
+
+
+def kept_text(kept: str | Column = "kept", spans: str | Column = "spans") -> Column:
+    """The kept bytes as text; a character of which a cut leaves only some bytes goes whole."""
+    return F.arrow_udf(_read, "string")(kept, spans)
+
+
 def remove_repeated_bytes(docs: DataFrame, length: int = LENGTH, leading: int = LEADING, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Rows of ``doc`` (a document's columns but the text), ``n_bytes``, the removed ``spans`` and the ``kept`` bytes."""
     windows = Windows(length, leading, 0, _bytes_reader, _widen, np.uint8)
