@@ -31,9 +31,7 @@ def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     A character of which a cut leaves only some bytes is removed whole, and null texts become empty.
     """
     cut = suffix_dedup.remove_repeated_bytes(docs)
-    kept = F.col("kept").cast("string")
-    text = F.when(F.size("spans") == 0, kept).otherwise(F.regexp_replace(F.make_valid_utf8(kept), "\ufffd", ""))
-    left = cut.withColumn("text", text).where((F.size("spans") == 0) | (F.length("text") > 0))
+    left = cut.withColumn("text", suffix_dedup.kept_text()).where((F.size("spans") == 0) | (F.length("text") > 0))
     new = {"text": F.col("text"), "n_chars": F.when(F.size("spans") == 0, F.col("doc.n_chars")).otherwise(F.length("text")) if "n_chars" in docs.columns else None}
     return left.select(*[(new[c] if c in new else F.col("doc")[c]).cast(docs.schema[c].dataType).alias(c) for c in docs.columns])
 
