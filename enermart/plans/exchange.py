@@ -93,10 +93,23 @@ def exchange_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     return bad_documents(anchored_rows(docs))
 
 
-def exchange_settlements(docs: DataFrame) -> DataFrame:
-    """Exchange settlements table from the one kept capture of each path, malformed documents withheld."""
-    caps = latest_per_key(_captures(docs, "ice_xml", "path"), ["path"], ["captured_at", "doc_id"], earliest=True)
-    good = anchored_rows(ice_documents(caps)).filter(~F.col("doc_bad"))
+def _kept(docs: DataFrame, feed: str, *keys: str) -> DataFrame:
+    """``doc_id`` of the earliest capture for each of ``keys``, picked without content."""
+    caps = docs.filter(F.col("feed") == feed).select(*keys, "captured_at", "doc_id")
+    return latest_per_key(caps, keys, ["captured_at", "doc_id"], earliest=True).select("doc_id")
+
+
+def exchange_settlements(docs: DataFrame, rows: DataFrame | None = None) -> DataFrame:
+    """Exchange settlements table from the one kept capture of each path, malformed documents withheld.
+
+    ``rows`` are the :func:`anchored_rows` of all captures, where the caller has them already.
+    """
+    if rows is None:
+        caps = latest_per_key(_captures(docs, "ice_xml", "path"), ["path"], ["captured_at", "doc_id"], earliest=True)
+        rows = anchored_rows(ice_documents(caps))
+    else:
+        rows = rows.join(_kept(docs, "ice_xml", "path"), "doc_id", "left_semi")
+    good = rows.filter(~F.col("doc_bad"))
     kept = F.concat(F.slice("cells", 1, 2), F.slice("cells", -9, 9))
     out = good.withColumn("kept", kept)
     measures = []
@@ -149,11 +162,17 @@ def first_of_sale_date(sale_date: str) -> F.Column:
     return F.col(sale_date).isNull() | (F.col("file_date") == F.min("file_date").over(same))
 
 
-def nodal_futures(docs: DataFrame) -> DataFrame:
-    """Nodal exchange futures table from one capture per source and file date, holiday repeats left out."""
-    caps = latest_per_key(_captures(docs, "nodal_xml", "source", "file_date"), ["source", "file_date"], ["captured_at", "doc_id"],
-                          earliest=True)
-    groups = nodal_groups(caps)
+def nodal_futures(docs: DataFrame, groups: DataFrame | None = None) -> DataFrame:
+    """Nodal exchange futures table from one capture per source and file date, holiday repeats left out.
+
+    ``groups`` are the :func:`nodal_groups` of all captures, where the caller has them already.
+    """
+    if groups is None:
+        caps = latest_per_key(_captures(docs, "nodal_xml", "source", "file_date"), ["source", "file_date"], ["captured_at", "doc_id"],
+                              earliest=True)
+        groups = nodal_groups(caps)
+    else:
+        groups = groups.join(_kept(docs, "nodal_xml", "source", "file_date"), "doc_id", "left_semi")
     n = F.size("cells")
     groups = groups.withColumn("first", first_of_sale_date("sale_date")).filter("first")
     whole = groups.filter((n > 0) & (n % NODAL_ROW_CELLS == 0))

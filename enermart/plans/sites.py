@@ -87,7 +87,11 @@ def page_links(spark: SparkSession, folder: str) -> DataFrame:
 
 def broken_links(spark: SparkSession, folder: str) -> DataFrame:
     """Internal links whose target page (fragment removed) was never stored."""
-    pages = site_pages(spark, folder)
+    return unstored_targets(site_pages(spark, folder)).select("page_id", "pos", "url")
+
+
+def unstored_targets(pages: DataFrame) -> DataFrame:
+    """Internal links to pages that are not among ``pages``, with the ``target`` they miss."""
     lk = links(page_nodes(pages))
     target = without_fragment(F.col("url"))
     internal = lk.filter((site_root("url") == site_root("page_url"))
@@ -95,7 +99,7 @@ def broken_links(spark: SparkSession, folder: str) -> DataFrame:
     stored = pages.select(F.col("url").alias("target"))
     return (internal.withColumn("target", target)
             .join(stored, "target", "left_anti")
-            .select("page_id", "pos", "url"))
+            .select("page_id", "pos", "url", "target"))
 
 
 def page_form_fields(spark: SparkSession, folder: str) -> DataFrame:

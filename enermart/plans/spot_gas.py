@@ -258,7 +258,7 @@ def loaded_slots(headers: DataFrame) -> DataFrame:
             .filter(F.col("holiday").isNotNull() | (F.col("slot_date") < F.col("newest"))).drop("newest"))
 
 
-def gas_daily(docs: DataFrame, slots: DataFrame | None = None) -> DataFrame:
+def gas_daily(docs: DataFrame, slots: DataFrame | None = None, rows: DataFrame | None = None) -> DataFrame:
     """The gas daily table: hub and national rows under their slot date, weekend copies included.
 
     Report Date and Flow Start Date carry the slot date, so a holiday repeat
@@ -267,9 +267,9 @@ def gas_daily(docs: DataFrame, slots: DataFrame | None = None) -> DataFrame:
     earlier slot whose next report never came loads with ``holiday`` null.
     A slot depends on a source's other reports, so ``slots`` (as from
     :func:`loaded_slots`) must be given where ``docs`` holds only some of them.
+    ``rows`` are the decoded :func:`table_rows`, where the caller has them already.
     """
-    reports = gas_reports(docs)
-    rows = table_rows(reports)
+    rows = table_rows(gas_reports(docs)) if rows is None else rows
     headers = report_headers(rows)
     quotes = hub_rows(rows)
     slots = loaded_slots(headers) if slots is None else slots

@@ -97,9 +97,9 @@ def zipped_rows(nodes: DataFrame) -> DataFrame:
         *[F.max(F.when(F.col("cls") == c, F.col("text"))).alias(c) for c in ROW_CLASSES])
 
 
-def megawatt_daily(docs: DataFrame) -> DataFrame:
-    """The megawatt daily table: one row per delivery day, region, period and hub."""
-    nodes = power_nodes(docs)
+def megawatt_daily(docs: DataFrame, nodes: DataFrame | None = None) -> DataFrame:
+    """The megawatt daily table: one row per delivery day, region, period and hub.  ``nodes``: decoded reports, if at hand."""
+    nodes = power_nodes(docs) if nodes is None else nodes
     labels = latest_reports(report_labels(nodes))
     rows = zipped_rows(nodes).join(labels.select("doc_id", "source", "delivery_date", "regions", "periods", "names"),
                                    "doc_id")
@@ -131,9 +131,9 @@ def megawatt_daily_load(spark: SparkSession, folder: str) -> DataFrame:
     return megawatt_daily(market_docs(spark, folder))
 
 
-def title_alerts(docs: DataFrame) -> DataFrame:
+def title_alerts(nodes: DataFrame) -> DataFrame:
     """Power reports whose title date cannot be parsed; they cannot be loaded."""
-    return (report_labels(power_nodes(docs)).filter(F.col("delivery_date").isNull())
+    return (report_labels(nodes).filter(F.col("delivery_date").isNull())
             .select("doc_id", "source", "file_date", "title"))
 
 
