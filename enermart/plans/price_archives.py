@@ -28,8 +28,7 @@ def store_archive_prices(archives: DataFrame, root: str) -> DataFrame:
     Every archive is decoded once.
     """
     spark, stage = archives.sparkSession, f"{root}/_staged/{uuid.uuid4().hex}"
-    wanted = F.col("error").isNotNull() | ((F.col("market_run_id") == "DAM") & F.col("node").isin(*TRADING_HUBS))
-    read_archives(archives).where(wanted).write.parquet(stage)
+    read_archives(archives, only={"market_run_id": ["DAM"], "node": TRADING_HUBS}).write.parquet(stage)
     rows = spark.read.parquet(stage)
     prices = day_ahead_hub_prices(rows.where("error is null"))
     publish(spark, root, {PRICES: write_days(prices, root, PRICES, "day"), AUDIT: write_days(archive_audit(rows), root, AUDIT, "day")})

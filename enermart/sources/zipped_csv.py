@@ -16,7 +16,7 @@ import io
 import struct
 import zipfile
 import zlib
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator, Mapping
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -88,8 +88,8 @@ def _lines(pieces: Iterator[bytes]) -> Iterator[str]:
     yield rest.decode(errors="replace")
 
 
-def _cells(packed: bytes, method: int, crc: int) -> Iterator[list[str]]:
-    """The wanted cells of every line; a damaged member fails before its first line."""
+def _cells(packed: bytes, method: int, crc: int, only: Mapping[str, Collection[str]]) -> Iterator[list[str]]:
+    """The wanted cells of every line that has the values in ``only``; a damaged member fails before its first line."""
     found = 0
     for piece in _inflated(packed, method):
         found = zlib.crc32(piece, found)
@@ -100,12 +100,13 @@ def _cells(packed: bytes, method: int, crc: int) -> Iterator[list[str]]:
     places = [next((header.index(n) for n in (column.upper(), published) if n in header), None) for column, published in LMP_COLUMNS.items()]
     if None in places:
         raise ValueError("no column " + list(LMP_COLUMNS)[places.index(None)])
+    kept = [(places[list(LMP_COLUMNS).index(column)], frozenset(values)) for column, values in only.items()]
     for line in lines:
-        if any(cell.strip() for cell in line):
+        if all(k < len(line) and line[k].strip() in values for k, values in kept) and any(cell.strip() for cell in line):
             yield [line[k].strip() or None if k < len(line) else None for k in places]
 
 
-def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _read(batches: Iterator[pa.RecordBatch], only: Mapping[str, Collection[str]]) -> Iterator[pa.RecordBatch]:
     none = [None] * len(LMP_COLUMNS)
 
     def rows(batch: pa.RecordBatch) -> Iterator[tuple]:
@@ -115,7 +116,7 @@ def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 yield (*key, *none, error.as_py())
                 continue
             try:
-                for cells in _cells(packed.as_py(), method.as_py(), crc.as_py()):
+                for cells in _cells(packed.as_py(), method.as_py(), crc.as_py(), only):
                     yield (*key, *cells, None)
             except (ValueError, zlib.error, csv.Error) as problem:
                 yield (*key, *none, f"member is damaged: {problem}")
@@ -129,10 +130,14 @@ def _gmt(text: str) -> Column:
     return F.regexp_replace(text, r"(Z|[-+]00:?00)$", "").try_cast("timestamp_ntz")
 
 
-def read_archives(archives: DataFrame) -> DataFrame:
-    """Typed price rows of every archive (``doc_id``, ``captured_at`` and ``content``), and a row with an ``error`` for what can't be read."""
+def read_archives(archives: DataFrame, only: Mapping[str, Collection[str]] | None = None) -> DataFrame:
+    """Typed price rows of every archive (``doc_id``, ``captured_at`` and ``content``), and a row with an ``error`` for what can't be read.
+
+    ``only`` gives the values to keep in some columns, as text.  All lines are read; those with other values
+    are dropped at once, so they are neither typed nor handed on.
+    """
     members = archives.select("doc_id", "captured_at", "content").mapInArrow(_listed, _MEMBERS)
-    cells = spread_by(members, "doc_id", "number").mapInArrow(_read, _CELLS)
+    cells = spread_by(members, "doc_id", "number").mapInArrow(lambda batches: _read(batches, only or {}), _CELLS)
     return cells.select(
         "doc_id", "member", F.col("opr_date").try_cast("date").alias("opr_date"),
         F.col("opr_hour").try_cast("int").alias("opr_hour"), F.col("opr_interval").try_cast("int").alias("opr_interval"),

@@ -81,3 +81,11 @@ def test_long_members_are_inflated_in_pieces(spark, monkeypatch):
     pieces = list(zipped_csv._inflated(packed.compress(text) + packed.flush(), zipfile.ZIP_DEFLATED))
     assert max(map(len, pieces)) <= 1000 and b"".join(pieces) == text
     assert [line.strip() for line in zipped_csv._lines(iter(pieces))] == [*text.decode().split("\r\n")]
+
+
+def test_other_lines_are_dropped_while_reading():
+    # Made-up lines: one to keep, one of another node, a short one and a blank one.
+    text = (HEADER + "\r\n" + "".join(f"2019-01-01T08:00:00-00:00,,2019-01-01,1,0,x, {node} ,DAM,LMP,1.5,1\r\n" for node in "AB") + "x\r\n\r\n").encode()
+    cells = lambda only: [c[5] for c in zipped_csv._cells(text, zipfile.ZIP_STORED, zlib.crc32(text), only)]
+    assert cells({"node": ["A"], "market_run_id": ["DAM"]}) == ["A"]
+    assert cells({}) == ["A", "B", None]
