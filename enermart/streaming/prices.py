@@ -20,14 +20,14 @@ def _latest(df: DataFrame) -> DataFrame:
 def run_lmp_latest(stream: DataFrame, table: str, checkpoint: str) -> None:
     """Upsert each micro-batch's latest prices into the stored table, partitioned by operating day.
 
-    Within a batch the latest version per key is taken first (map-side), so
-    only one row per key and batch reaches the merge.
+    The latest version per key is taken once, over the stored prices and the
+    batch together, so prices are shuffled once for it.
     """
     # The partition column derives from the key, so a key always lives in exactly one partition.
     rows = stream.select(*PRICE_COLUMNS, F.to_date("interval_start_gmt").alias("interval_day"))
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        merge_into_partitions(_latest(batch), table, ["interval_day"], _latest, f"{checkpoint}/staging/{batch_id}")
+        merge_into_partitions(batch, table, ["interval_day"], _latest, f"{checkpoint}/staging/{batch_id}", within=True)
 
     (rows.writeStream.foreachBatch(merge).option("checkpointLocation", f"{checkpoint}/state")
          .trigger(availableNow=True).start().awaitTermination())

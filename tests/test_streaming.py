@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import random
 import tempfile
@@ -9,9 +10,11 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from enermart.operators.latest import latest_per_key
 from enermart.plans import captures, lmp
 from enermart.streaming import captures as scap
 from enermart.streaming import prices
+from enermart.streaming.merge import merge_into_partitions
 
 
 def _split_into_files(df, folder: str, parts: int, seed: int) -> None:
@@ -150,3 +153,17 @@ def test_late_restatement_rewrites_the_loaded_tables(spark, sf0001, run_dir, mon
     _same_rows(got, scap.restatement_summary(scap.affected_days(docs)))
     for name, table in scap.default_tables().items():
         _same_rows(scap.loaded_table(spark, f"{run_dir}/tables", name, table.day_column), table.build(docs))
+
+
+def test_first_batch_is_written_without_a_staged_copy(spark, run_dir):
+    with open(f"{run_dir}/file", "w") as file:
+        file.write("nothing can be staged below a file")
+    # Made-up versions of two keys.
+    rows = lambda *found: spark.createDataFrame(found, "k int, day date, version int")
+    day, later = dt.date(2019, 1, 1), dt.date(2019, 1, 2)
+    newest = lambda df: latest_per_key(df, ["k", "day"], ["version"])
+    for within in (False, True):
+        table = f"{run_dir}/table-{within}"
+        merge_into_partitions(rows((1, day, 1), (1, day, 2), (2, later, 1)), table, ["day"], newest, f"{run_dir}/file/staged", within=within)
+        merge_into_partitions(rows((1, day, 1), (2, later, 3)), table, ["day"], newest, f"{run_dir}/staged", within=within)
+        assert sorted((r["k"], r["day"], r["version"]) for r in spark.read.parquet(table).collect()) == [(1, day, 2), (2, later, 3)]
