@@ -100,14 +100,20 @@ def report_days(docs: DataFrame) -> DataFrame:
     return gas.unionByName(power.unionByName(nodal).unionByName(ice), allowMissingColumns=True)
 
 
-def archive_captures(batch: DataFrame, archive: str, staging: str) -> None:
-    """Keep every capture with its content and report days, partitioned by feed and file date.
+def archive_captures(batch: DataFrame, archive: str) -> None:
+    """Add every capture that is not in the archive yet, with its content and report days.
 
-    Repeated captures of a path stay, since the tables differ in which one they load.
+    Repeated captures of a path stay, since the tables differ in which one they load.  Stored
+    captures are never rewritten, and a batch that is replayed adds only what is missing.  Files
+    are divided by feed and sorted by file date, so that a few days can be read without the rest.
     """
+    spark = batch.sparkSession
     docs = batch.select("doc_id", "source", "feed", "file_date", "captured_at", "path", "content")
-    merge_into_partitions(docs.join(report_days(docs), "doc_id", "left"), archive, DAY_PARTS,
-                          lambda d: d.dropDuplicates(["doc_id"]), staging)
+    if path_exists(spark, archive):
+        stored = spark.read.parquet(archive).select(F.col("doc_id").alias("stored_id"))
+        docs = docs.join(stored, F.col("doc_id").eqNullSafe(F.col("stored_id")), "left_anti")
+    (docs.join(report_days(docs), "doc_id", "left").dropDuplicates(["doc_id"])
+         .sortWithinPartitions("feed", "file_date").write.mode("append").partitionBy("feed").parquet(archive))
 
 
 def near_days(captures: DataFrame, *feeds: str) -> DataFrame:
@@ -211,7 +217,7 @@ def rebuild_days(arrived: DataFrame, archive: str, tables: dict[str, tuple], roo
             continue
         used = now.filter(_among("day", days))
         ids = used.select("doc_id").distinct()
-        # The file dates prune archive partitions, so only files in use are read.
+        # Archive files are sorted by file date, so only the parts in use are read.
         files = _distinct_days(captures.join(ids, "doc_id", "left_semi"), "file_date")
         read = docs.filter(F.col("file_date").isin(files)).join(ids, "doc_id", "left_semi")
         rows = table.build(read, used) if table.takes_days else table.build(read)
@@ -238,7 +244,7 @@ def table_loader(root: str, checkpoint: str,
     archive = f"{root}/_archive"
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        archive_captures(batch, archive, f"{checkpoint}/staging/{batch_id}/archive")
+        archive_captures(batch, archive)
         rebuild_days(batch, archive, tables, root, f"{checkpoint}/staging/{batch_id}")
 
     return load

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from enermart.operators.latest import latest_per_key
 from enermart.plans import captures, lmp
+from enermart.sources.tables import market_docs
 from enermart.streaming import captures as scap
 from enermart.streaming import prices
 from enermart.streaming.merge import merge_into_partitions
@@ -155,6 +156,19 @@ def test_late_restatement_rewrites_the_loaded_tables(spark, sf0001, run_dir, mon
         _same_rows(scap.loaded_table(spark, f"{run_dir}/tables", name, table.day_column), table.build(docs))
 
 
+def test_archived_captures_are_never_rewritten(spark, sf0001, run_dir):
+    docs = market_docs(spark, sf0001)
+    archive = f"{run_dir}/archive"
+    files = lambda: {os.path.join(d, f) for d, _, found in os.walk(archive) for f in found if f.endswith(".parquet")}
+    scap.archive_captures(docs.filter("feed != 'ice_xml'"), archive)
+    first = files()
+    scap.archive_captures(docs, archive)
+    both = files()
+    scap.archive_captures(docs, archive)
+    assert first < both == files()
+    assert sorted(r[0] for r in spark.read.parquet(archive).select("doc_id").collect()) == sorted(r[0] for r in docs.select("doc_id").collect())
+
+
 def test_first_batch_is_written_without_a_staged_copy(spark, run_dir):
     with open(f"{run_dir}/file", "w") as file:
         file.write("nothing can be staged below a file")
