@@ -6,6 +6,7 @@ import datetime as dt
 from urllib.parse import urljoin
 
 from enermart.plans import sites, spot_gas, spot_power
+from enermart.sources import html
 from enermart.sources.html import parse_nodes
 
 DOCS = ("doc_id string, source string, feed string, file_date date, captured_at timestamp_ntz, "
@@ -30,6 +31,21 @@ def test_script_text_and_unclosed_tags():
     assert all(ul[0] < n[0] <= ul[1] for n in lis)
 
 
+def test_plain_markup_needs_no_parser(monkeypatch):
+    plain = ('<html><head><title>Prices</title><script>var x="</p>";</script></head><TABLE class="a"><tr><td ID="b">1 &amp; 2</td>'
+             '<td>3</td></tr></TABLE></html>')
+    # Made-up pieces that end plain markup at different places.
+    odd = ["", "a < b", "<br/>", "<td class=x>y", "<!-- <td> -->", "<title>a<b></title>", "<style>p</STYLE>", "</td >", "<a href=\"?a&amp;b\">", "&lt", "<"]
+    expected = []
+    for piece in odd:
+        parser = html._TreeBuilder()
+        parser.feed(piece + plain + piece)
+        expected.append([n[:6] + n[7:] for n in parser.finish()])
+    assert [[n[:6] + n[7:] for n in parse_nodes(piece + plain + piece)] for piece in odd] == expected
+    monkeypatch.setattr(html.HTMLParser, "feed", None)
+    assert [n[:6] + n[7:] for n in parse_nodes(plain)] == expected[0]
+
+
 def test_odd_sections_are_skipped():
     for odd in ("<![foo[x]]>", "<![if !mso]>", "<!ELEMENT x>", "<![", "<!-- open"):
         assert [n[5]["href"] for n in parse_nodes(f'<a href="/a">a</a>{odd}') if n[4] == "a"] == ["/a"]
