@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from enermart.plans import loads
 from enermart.sources.day_store import manifest, publish, read_days, write_days
@@ -82,3 +84,12 @@ def test_two_loads_do_not_publish_the_same_version(spark, root, monkeypatch):
     monkeypatch.setattr("enermart.sources.day_store._versions", lambda spark, root: [])
     with pytest.raises(Exception, match="already exists"):
         _load(spark, root, [("a", DAYS[0], 2)])
+
+
+def test_small_days_are_written_by_several_tasks(spark, root):
+    # Made-up prices: a few kilobytes for each of 40 days.
+    day = F.date_add(F.lit(DAYS[0]), (F.col("id") % 40).cast("int")).alias("day")
+    table = spark.range(8000).select(F.sha2(F.col("id").cast("string"), 256).alias("hub"), day, F.col("id").alias("price"))
+    entries = write_days(table, root, "prices", "day")
+    parts = {name.split("-")[1] for e in entries for name in os.listdir(e.folder) if name.startswith("part-")}
+    assert len(entries) == 40 and len(parts) > 1
