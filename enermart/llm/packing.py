@@ -21,29 +21,42 @@ once for each row.  An empty table gives no sequences.
 from __future__ import annotations
 
 import os
+from array import array
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, pre_tokenizers
 
-from enermart.llm.common import by_pieces, stored
+from enermart.llm.common import by_pieces, stored, values
 
 SEQUENCE = 2048
 PACKET = 512
 END_TOKEN = 1
 BUCKET_ROWS = 50_000
 #: Words whose ids one Python worker remembers before it starts afresh.
-REMEMBERED_WORDS = 500_000
+REMEMBERED_WORDS = 400_000
+#: What may follow a word's letters; a run of these is a piece of its own for the tokenizer.
+STOPS = ",.;:!?#$%&*"
 
 
 PIECES = "array<struct<start: long, length: long, sequence_id: long, offset: long, ids: binary>>"
 _IDS_ARROW = pa.struct([("n", pa.int64()), ("ids", pa.binary())])
-_PIECES_ARROW = pa.list_(pa.struct([*[(n, pa.int64()) for n in ("start", "length", "sequence_id", "offset")], ("ids", pa.binary())]))
+_PIECE_ARROW = pa.struct([*[(n, pa.int64()) for n in ("start", "length", "sequence_id", "offset")], ("ids", pa.binary())])
+
+
+class _ByteLetters(dict):
+    """The characters that stand for a character's UTF-8 bytes in a byte-level vocabulary, by code point."""
+
+    _split = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+
+    def __missing__(self, code: int) -> str:
+        found = self[code] = self._split.pre_tokenize_str(chr(code))[0][0]
+        return found
 
 
 class WordIds(dict):
@@ -51,6 +64,7 @@ class WordIds(dict):
 
     def __init__(self, vocabulary: str):
         self.tokenizer = Tokenizer.from_str(vocabulary)
+        self.model, self.letters = self.tokenizer.model, _ByteLetters()
         self.kind = "<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4"
 
     def encode(self, text: str) -> bytes:
@@ -60,12 +74,15 @@ class WordIds(dict):
         if len(self) >= REMEMBERED_WORDS:
             self.clear()
         small = word.lower()
-        if "<|" in word:  # special tokens are found only as they are written
+        if small == word and word.isalpha() and max(word) < "\u0250":  # small Latin letters are one piece, which goes to the merges as it is
+            pieces = self.model.tokenize(word if word.isascii() else word.translate(self.letters))
+            found = array("H" if self.kind == "<u2" else "I", [t.id for t in pieces]).tobytes()
+        elif "<|" in word:  # special tokens are found only as they are written
             found = self.encode(word)
         elif small != word and "\u0130" not in word and "\u03a3" not in word:  # these two depend on what follows
             found = self[small]
-        elif word[-1] in ",." and word[-2:-1].lower().isalpha():  # a letter and a stop never share a token; \u0130 ends in a mark once lower-cased
-            found = self[word[:-1]] + self[word[-1]]
+        elif (stem := word.rstrip(STOPS)) != word and stem[-1:].lower().isalpha():  # letters and stops never share a token; \u0130 ends in a mark once lower-cased
+            found = self[stem] + self[word[len(stem) :]]
         else:
             found = self.encode(word)
         self[word] = found
@@ -77,6 +94,8 @@ class WordIds(dict):
         if any(c in text for c in "\x1c\x1d\x1e\x1f"):  # white space for split(), not for the tokenizer
             ids = self.encode(text)
         else:
+            if not any(c in text for c in ("<|", "\u0130", "\u03a3")):
+                text = text.lower()
             ids = b"".join(map(self.__getitem__, text.split()))
         return ids + np.array([END_TOKEN], self.kind).tobytes()
 
@@ -98,6 +117,7 @@ def _tokenised(text: Column, held: Broadcast) -> Column:
         width = np.dtype(ids.kind).itemsize
         for batch in batches:
             yield by_pieces(lambda texts: pa.array([{"n": len(x) // width, "ids": x} for x in map(ids.of, texts)], _IDS_ARROW), batch)
+        ids.clear()  # the worker goes on to other tasks, which need the memory
 
     return F.arrow_udf(ids_of, "n long, ids binary")(text)
 
@@ -137,30 +157,33 @@ def pack(docs: DataFrame, held: Broadcast, source_col: str = "source", text_col:
     placed = place(table.select("row", "stratum", "n_tokens"), sequence, packet)
     by_row = placed.groupBy("row").agg(F.sort_array(F.collect_list(F.struct("start", "length", "position"))).alias("packets"))
 
-    def pieces_of(ids: list[bytes], counts: list[int], packets: list[list[dict]]) -> pa.Array:
-        wide = [np.frombuffer(x, f"<u{len(x) // n}").astype("<u4").tobytes() for x, n in zip(ids, counts, strict=True)]
-        return pa.array([_pieces(x, where, sequence) for x, where in zip(wide, packets, strict=True)], _PIECES_ARROW)
-
     def cut(columns: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         for batch in columns:
-            yield by_pieces(pieces_of, *batch)
+            yield by_pieces(partial(_pieces, sequence=sequence), *batch, lists=False)
 
     pieces = table.join(by_row, "row").select("kept", "n_tokens", F.explode(F.arrow_udf(cut, PIECES)("ids", "n_tokens", "packets")).alias("piece"))
     return pieces.select("kept.*", F.col("n_tokens").alias("doc_tokens"), "piece.*")
 
 
-def _pieces(ids: bytes, packets: list[dict], sequence: int) -> list[dict]:
-    """Join packets that follow each other in the sequences too, and cut them where a sequence ends."""
-    runs: list[list[int]] = []
-    for p in packets:
-        if runs and runs[-1][2] + runs[-1][1] == p["position"]:
-            runs[-1][1] += p["length"]
-        else:
-            runs.append([p["start"], p["length"], p["position"]])
-    out = []
-    for start, length, position in runs:
-        while length:
-            part = min(length, sequence - position % sequence)
-            out.append({"start": start, "length": part, "sequence_id": position // sequence, "offset": position % sequence, "ids": ids[4 * start : 4 * (start + part)]})
-            start, length, position = start + part, length - part, position + part
-    return out
+def _pieces(ids: pa.Array, counts: pa.Array, packets: pa.Array, sequence: int) -> pa.Array:
+    """Join packets that follow each other in the sequences too, and cut them where a sequence ends.
+
+    ``packets`` hold each document whole and in order, so the pieces' ids follow each other as the documents' ids do.
+    """
+    docs, flat = np.repeat(np.arange(len(packets)), packets.value_lengths().to_numpy()), packets.flatten()
+    start, length, position = (flat.field(name).to_numpy() for name in ("start", "length", "position"))
+    leads = np.ones(len(docs), bool)
+    leads[1:] = (docs[1:] != docs[:-1]) | (position[1:] != position[:-1] + length[:-1])
+    runs = np.flatnonzero(leads)
+    docs, start, position, length = docs[runs], start[runs], position[runs], np.add.reduceat(length, runs) if len(runs) else length
+    parts = (position + length - 1) // sequence - position // sequence + 1
+    number = np.arange(parts.sum()) - np.repeat(np.cumsum(parts) - parts, parts)  # of a part in its run
+    docs, start, position, end = (np.repeat(x, parts) for x in (docs, start, position, position + length))
+    at = np.where(number == 0, position, (position // sequence + number) * sequence)
+    length = np.minimum(end, (at // sequence + 1) * sequence) - at
+    data = b"".join(values(ids))
+    wide = np.frombuffer(data, f"<u{len(data) // max(1, int(length.sum()))}").astype("<u4") if data else np.zeros(0, "<u4")
+    ends = np.concatenate([[0], 4 * np.cumsum(length)]).astype(np.int64)
+    held = pa.Array.from_buffers(pa.large_binary(), len(length), [None, pa.py_buffer(ends), pa.py_buffer(wide)]).cast(pa.binary())
+    columns = [*map(pa.array, (start + at - position, length, at // sequence, at % sequence)), held]
+    return pa.ListArray.from_arrays(np.searchsorted(docs, np.arange(len(packets) + 1)).astype(np.int32), pa.StructArray.from_arrays(columns, fields=list(_PIECE_ARROW)))

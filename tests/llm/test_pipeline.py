@@ -55,3 +55,13 @@ def test_ids_of_words_equal_those_of_the_tokenizer(spark):
     ids = packing.WordIds(packing.vocabulary(spark).value)
     for text in ("Xİ. y", "İ, İ.İ", "AΣ. b", "ÉCOLE, end.", "a.b,c ..", "<|x|>, ǅ."):
         assert ids.of(text) == ids.encode(text) + ids.of("")
+
+
+def test_small_latin_letters_go_to_the_merges_at_once(spark, monkeypatch):
+    ids = packing.WordIds(packing.vocabulary(spark).value)
+    text = "Unheard wörterbücher, été!! ÿŀªº naïveté; co\u0301te \u01c6x don't it's."
+    expected = ids.encode(text) + ids.of("")
+    asked = []
+    monkeypatch.setattr(ids, "encode", lambda word, encode=ids.encode: asked.append(word) or encode(word))
+    assert ids.of(text) == expected
+    assert set(asked) == {",", "!!", ";", ".", "co\u0301te", "don't", "it's"}
