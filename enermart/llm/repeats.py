@@ -3,11 +3,13 @@
 The callers choose anchors in each text: places that depend only on the window
 around them, at least one in every window, so equal windows have equal anchors.
 Anchors are named by the symbols that follow.  Names that occur once are dropped,
-which leaves little of a clean corpus.  For the others, the surroundings of each
-anchor are brought together by name and their windows compared by 64-bit hashes.
+which leaves little of a clean corpus.  For the others, a hash says which anchors have
+equal surroundings, as nearly all in a copied passage do; these are repeats of each other.
+Only surroundings that differ under one name, at a passage's ends, are brought together,
+one of each, and their windows compared by 64-bit hashes.
 
-Texts that are wholly equal are compared once.  An anchor's name that thousands of
-different surroundings share is compared by Spark over all tasks instead of within one.
+An anchor's name that thousands of different surroundings share is compared by Spark
+over all tasks instead of within one.
 """
 
 from __future__ import annotations
@@ -18,18 +20,18 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from enermart.llm.common import by_pieces, mix, pack_text, run_hashes, sliding, stored, text_key, unpack_text, utf8
+from enermart.llm.common import by_pieces, mix, pack_text, run_hashes, sliding, stored, unpack_text, utf8
 
 #: Surroundings that one task compares at once, about.
 TOGETHER = 2048
 #: A name with more surroundings than this is compared by Spark over all tasks.
 COMMON = 32_768
 
-_ANCHORS = "size int, names array<long>, places array<int>, packed binary"
-_ANCHORS_ARROW = pa.struct([("size", pa.int32()), ("names", pa.list_(pa.int64())), ("places", pa.list_(pa.int32())), ("packed", pa.binary())])
+_ANCHORS = "size int, names array<long>, wholes array<long>, places array<int>, packed binary"
+_ANCHORS_ARROW = pa.struct([("size", pa.int32()), ("names", pa.list_(pa.int64())), ("wholes", pa.list_(pa.int64())), ("places", pa.list_(pa.int32())), ("packed", pa.binary())])
 _SPAN = "row long, start int, stop int"
 _SPAN_ARROW = pa.schema([("row", pa.int64()), ("start", pa.int32()), ("stop", pa.int32())])
 
@@ -69,6 +71,14 @@ class Windows:
         places = np.flatnonzero(sliding(np.maximum, padded, span) == rank[self.margin :]) + self.margin
         return names[places].view(np.int64), places.astype(np.int32)
 
+    def wholes(self, symbols: np.ndarray, places: np.ndarray) -> np.ndarray:
+        """A hash of each anchor's surroundings, which also tells where the text ends in them."""
+        if not len(places):
+            return np.zeros(0, np.int64)
+        room = np.zeros(self.length, np.uint64)
+        around = run_hashes(np.concatenate([room, self.widen(symbols), room]), 2 * self.length - self.margin - self.named)
+        return around[places + self.named].view(np.int64)
+
     def find_anchors(self, texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         read = self.reader()
 
@@ -77,7 +87,7 @@ class Windows:
             for text in texts:
                 symbols = read(text)
                 names, places = self.anchors(symbols)
-                out.append({"size": len(symbols), "names": names, "places": places, "packed": pack_text(text)})
+                out.append({"size": len(symbols), "names": names, "wholes": self.wholes(symbols, places), "places": places, "packed": pack_text(text)})
             return pa.array(out, _ANCHORS_ARROW)
 
         for batch in texts:
@@ -159,34 +169,55 @@ def find_repeats(docs: DataFrame, windows: Windows, keep_first: bool, by_range:
     found = F.arrow_udf(windows.find_anchors, _ANCHORS)(utf8(text_col))
     whole = F.coalesce(F.col(id_col).cast("long"), F.lit(-(1 << 63))) if keep_first else F.lit(0).cast("long")
     rest = F.struct(F.lit(0).alias("_"), *[c for c in docs.columns if c != text_col])
-    texts = stored(docs.select(F.monotonically_increasing_id().alias("row"), whole.alias("id"), text_key(text_col).alias("key"), rest.alias("doc"), found.alias("found")).select("row", "id", "key", "doc", "found.*"))
+    texts = stored(docs.select(F.monotonically_increasing_id().alias("row"), whole.alias("id"), rest.alias("doc"), found.alias("found")).select("row", "id", "doc", "found.*"))
     bodies = texts.select("row", "packed")
-    leads = texts.groupBy("key").agg(F.min(F.struct("id", "row")).alias("lead"), F.count("*").alias("copies"))
-    status = texts.select("row", "key").join(leads, "key").select("row", (F.col("row") == F.col("lead.row")).alias("leads"), "copies")
-    anchors = texts.select("row", "id", "size", "names", "places").join(status.where("leads").select("row"), "row").select("row", "id", "size", F.explode(F.arrays_zip("names", "places")).alias("a"))
-    anchors = anchors.select("row", "id", "size", F.col("a.names").alias("name"), F.col("a.places").alias("place"))
+    anchors = texts.select("row", "id", "size", F.explode(F.arrays_zip("names", "wholes", "places")).alias("a"))
+    anchors = anchors.select("row", "id", "size", F.col("a.names").alias("name"), F.col("a.wholes").alias("whole"), F.col("a.places").alias("place"))
     shared = stored(anchors.groupBy("name").agg(F.count("*").alias("n")).where("n > 1"))
+    known = _by_surroundings(anchors.join(shared.where(F.col("n") <= COMMON).select("name"), "name"), keep_first, together=True)
+    if not (often := shared.where(F.col("n") > COMMON).select("name")).isEmpty():
+        known = known.union(_by_surroundings(stored(anchors.join(often, "name")), keep_first, together=False))
+    known = stored(known)
 
-    def surroundings(names: DataFrame) -> DataFrame:
-        wanted = anchors.join(names.select("name"), "name").groupBy("row").agg(F.first("id").alias("id"), F.first("size").alias("size"), F.collect_list(F.struct("place", "name")).alias("wanted"))
+    def surroundings(leads: DataFrame) -> DataFrame:
+        wanted = leads.groupBy("row").agg(F.first("id").alias("id"), F.first("size").alias("size"), F.collect_list(F.struct("place", "name")).alias("wanted"))
         around = F.arrow_udf(windows.surroundings, "array<binary>")("packed", F.col("wanted.place"))
         listed = bodies.join(wanted, "row").select("row", "id", "size", F.explode(F.arrays_zip("wanted", around.alias("around"))).alias("a"))
         return listed.select("row", "id", "size", "a.wanted.*", "a.around")
 
-    dealt = surroundings(shared.where(F.col("n") <= COMMON))
+    dealt = surroundings(known.where(F.col("wholes").between(2, COMMON)))
     dealt = (dealt.repartitionByRange("name") if by_range else dealt.repartition("name")).sortWithinPartitions("name")
     spans = dealt.mapInArrow(windows.comparer(keep_first), _SPAN)
-    common = shared.where(F.col("n") > COMMON)
+    common = known.where(F.col("wholes") > COMMON)
     if not common.isEmpty():
         spans = spans.union(_common_repeats(stored(surroundings(common)), windows, keep_first))
+    start, stop = F.greatest(F.lit(0), F.col("place") - windows.before), F.least("size", F.col("place") + windows.length - windows.margin)
+    spans = spans.union(known.where(F.col("repeated") & (stop - start >= windows.length)).select("row", start, stop))
     by_row = stored(spans.groupBy("row").agg(F.collect_list(F.struct("start", "stop")).alias("spans")))
-    entire = (F.col("size") >= windows.length) & ((F.col("copies") > 1) & ~(F.col("leads") & F.lit(keep_first)))
-    all_of_it = F.array(F.struct(F.lit(0).alias("start"), F.col("size").alias("stop")))
     none = F.array().cast("array<struct<start: int, stop: int>>")
-    judged = texts.select("row", "doc", "size").join(status, "row").join(by_row, "row", "left").select("row", "doc", "size", F.when(entire, all_of_it).otherwise(F.coalesce("spans", none)).alias("spans"))
+    judged = texts.select("row", "doc", "size").join(by_row, "row", "left").select("row", "doc", "size", F.coalesce("spans", none).alias("spans"))
     return bodies.join(judged, "row").drop("row")
 
 
+def _by_surroundings(places: DataFrame, keep_first: bool, together: bool) -> DataFrame:
+    """Which anchors are ``repeated`` with all their surroundings, and how many different ``wholes`` their name has.
+
+    Only the first anchor of each whole has that number, others have 0.  ``together`` reads a name's anchors in one task.
+    """
+    at, whole = F.struct("id", "row", "place"), ["name", "whole"]
+    if together:
+        same = Window.partitionBy(*whole)
+        judged = places.withColumn("lead", F.min(at).over(same)).withColumn("n", F.count("*").over(same))
+        judged = judged.withColumn("wholes", F.sum((at == F.col("lead")).cast("long")).over(Window.partitionBy("name")))
+    else:
+        groups = stored(places.groupBy(*whole).agg(F.min(at).alias("lead"), F.count("*").alias("n")))
+        judged = places.join(groups.join(groups.groupBy("name").agg(F.count("*").alias("wholes")), "name"), whole)
+    leads = at == F.col("lead")
+    repeated = (F.col("n") > 1) & ~(leads & F.lit(keep_first))
+    judged = judged.select("row", "id", "size", "name", "place", F.when(leads, F.col("wholes")).otherwise(0).alias("wholes"), repeated.alias("repeated"))
+    return judged.where("repeated or wholes > 1")
+
+
 def _common_repeats(places: DataFrame, windows: Windows, keep_first: bool) -> DataFrame:
     """The same comparison for names that too many places share, with ranges of windows in place of single ones.
 

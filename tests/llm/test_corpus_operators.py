@@ -137,6 +137,19 @@ def test_near_duplicates(docs, empty, texts, monkeypatch, group):
     assert jaccard_join.link_documents(empty).count() == 0
 
 
+@pytest.mark.parametrize("common", [32_768, 2])
+def test_only_the_ends_of_copied_passages_are_compared(spark, monkeypatch, common):
+    monkeypatch.setattr(repeats, "COMMON", common)
+    rng = random.Random(5)
+    passage, *own = [" ".join("".join(rng.choices("abcdefgh", k=6)) for _ in range(n)) for n in (300, 30, 30, 30)]
+    docs = spark.createDataFrame([(k, f"{x} {passage}") for k, x in enumerate(own)], "doc_id long, text string")
+    judged, judge = [], repeats._by_surroundings
+    monkeypatch.setattr(repeats, "_by_surroundings", lambda *a, **b: judged.append(judge(*a, **b)) or judged[-1])
+    assert {r["n_removed"] for r in recompression_dedup.remove_repeated_words(docs).collect()} == {0, 300}
+    compared, repeated = (sum(x.where(what).count() for x in judged) for what in ("wholes > 1", "repeated"))
+    assert 0 < compared < 30 < repeated
+
+
 @pytest.mark.parametrize("common", [32_768, 2])
 def test_repeated_words_and_bytes(docs, empty, texts, monkeypatch, common):
     monkeypatch.setattr(repeats, "COMMON", common)
