@@ -65,3 +65,14 @@ def test_small_latin_letters_go_to_the_merges_at_once(spark, monkeypatch):
     monkeypatch.setattr(ids, "encode", lambda word, encode=ids.encode: asked.append(word) or encode(word))
     assert ids.of(text) == expected
     assert set(asked) == {",", "!!", ";", ".", "co\u0301te", "don't", "it's"}
+
+
+def test_stages_hand_few_texts_to_python_at_once(spark):
+    rows = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(rows)
+    try:
+        spark.conf.set(rows, 10_000)
+        corpus_pipeline.keep_good(spark, _docs(spark, [_text(8, 60)]), "")
+        assert int(spark.conf.get(rows)) == 500
+    finally:
+        spark.conf.set(rows, before)
