@@ -176,7 +176,8 @@ def find_repeats(docs: DataFrame, windows: Windows, keep_first: bool, by_range:
     shared = stored(anchors.groupBy("name").agg(F.count("*").alias("n")).where("n > 1"))
     known = _by_surroundings(anchors.join(shared.where(F.col("n") <= COMMON).select("name"), "name"), keep_first, together=True)
     if not (often := shared.where(F.col("n") > COMMON).select("name")).isEmpty():
-        known = known.union(_by_surroundings(stored(anchors.join(often, "name")), keep_first, together=False))
+        # At most one name for COMMON anchors, so the names go to the anchors and not all anchors to the names.
+        known = known.union(_by_surroundings(stored(anchors.join(F.broadcast(often), "name")), keep_first, together=False))
     known = stored(known)
 
     def surroundings(leads: DataFrame) -> DataFrame:
@@ -193,7 +194,8 @@ def find_repeats(docs: DataFrame, windows: Windows, keep_first: bool, by_range:
         spans = spans.union(_common_repeats(stored(surroundings(common)), windows, keep_first))
     start, stop = F.greatest(F.lit(0), F.col("place") - windows.before), F.least("size", F.col("place") + windows.length - windows.margin)
     spans = spans.union(known.where(F.col("repeated") & (stop - start >= windows.length)).select("row", start, stop))
-    by_row = stored(spans.groupBy("row").agg(F.collect_list(F.struct("start", "stop")).alias("spans")))
+    # Not stored: within one plan, Spark shuffles the texts once for the surroundings and for the result.
+    by_row = spans.groupBy("row").agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
     none = F.array().cast("array<struct<start: int, stop: int>>")
     judged = texts.select("row", "doc", "size").join(by_row, "row", "left").select("row", "doc", "size", F.coalesce("spans", none).alias("spans"))
     return bodies.join(judged, "row").drop("row")

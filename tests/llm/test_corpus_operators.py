@@ -176,6 +176,24 @@ def test_repeated_words_and_bytes(docs, empty, texts, monkeypatch, common):
     assert suffix_dedup.remove_repeated_bytes(empty).count() == recompression_dedup.remove_repeated_words(empty).count() == 0
 
 
+@pytest.mark.parametrize("remove", [recompression_dedup.remove_repeated_words, suffix_dedup.remove_repeated_bytes])
+def test_repeats_move_texts_and_anchors_only_once(spark, docs, monkeypatch, remove):
+    """The result takes the texts from the shuffle that served the comparison, and names of many places go to the anchors."""
+    setting, plans, store = "spark.sql.autoBroadcastJoinThreshold", [], repeats.stored
+    plan = lambda df: df._jdf.queryExecution().executedPlan().toString()
+    monkeypatch.setattr(repeats, "COMMON", 20)
+    monkeypatch.setattr(repeats, "stored", lambda df: plans.append(plan(df)) or store(df))
+    before = spark.conf.get(setting)
+    try:
+        spark.conf.set(setting, -1)
+        found = remove(docs)
+        found.collect()
+        assert "ReusedExchange" in plan(found)
+        assert any("BroadcastHashJoin" in p for p in plans)
+    finally:
+        spark.conf.set(setting, before)
+
+
 def test_archive_round_trip(spark, docs, empty, texts, tmp_path):
     pages = docs.select(F.col("doc_id").alias("page_id"), F.when(F.col("doc_id") > 3, F.concat(F.lit("http://a.example/ x"), "doc_id")).alias("url"), F.col("text").alias("html"), "row")
     web_archive.write_archive(pages, f"{tmp_path}/a")
