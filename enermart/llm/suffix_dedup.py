@@ -24,7 +24,8 @@ from enermart.llm.common import by_pieces, merge_spans, mix, unpack_text
 from enermart.llm.repeats import Windows, find_repeats
 
 LENGTH = 200
-LEADING = 32
+#: Half a window: the shorter a name, the more texts of a growing corpus share it by chance.
+LEADING = 100
 
 _VALUE_OF_BYTE = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
 _CUT_ARROW = pa.struct([("spans", pa.list_(pa.struct([("start", pa.int32()), ("stop", pa.int32())]))), ("kept", pa.binary())])
